@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 from linkloom.operators.labels import SuffixRules
+from linkloom.session import materialize
 
 # Row limit under which a lookup or dimension side is broadcast explicitly.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -55,7 +56,7 @@ def registered_domains(links: DataFrame, suffix: SuffixRules, url: str = "target
 
 def ad_flag(df: DataFrame, ad_domains: DataFrame, domain: str = "registered_domain") -> DataFrame:
     """Add ``is_ad_based``: ``domain`` equals an entry of the ad list (exact, case-sensitive); never NULL."""
-    ads = broadcast_checked(ad_domains.select(F.col("domain").alias("_ad")).distinct())
+    ads = broadcast_checked(materialize(ad_domains.select(F.col("domain").alias("_ad")).distinct()))
     joined = df.join(ads, df[domain] == ads["_ad"], "left")
     return joined.withColumn("is_ad_based", F.col("_ad").isNotNull()).drop("_ad")
 
@@ -203,7 +204,7 @@ def enrich_links(links: DataFrame, dimension: DataFrame) -> DataFrame:
     Broadcasts the dimension when its row count is small; otherwise a shuffle join
     whose hot labels adaptive execution splits (skew join).
     """
-    dim = broadcast_checked(dimension.select("target_domain", *ENRICH_COLUMNS))
+    dim = broadcast_checked(materialize(dimension.select("target_domain", *ENRICH_COLUMNS)))
     base = links.drop(*[c for c in ENRICH_COLUMNS if c in links.columns])
     out = base.join(dim, "target_domain", "left")
     return out.select(

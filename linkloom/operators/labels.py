@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
+from linkloom.session import materialize
 
 # Largest rule table that is broadcast; beyond it Spark plans the joins itself.
 MAX_BROADCAST_RULES = 2_000_000
@@ -53,6 +54,7 @@ class SuffixRules:
 
     def _depth_and_size(self) -> tuple[int, int]:
         if self._stats is None:
+            self.keys = materialize(self.keys)
             row = self.keys.agg(F.max("depth").alias("d"), F.count(F.lit(1)).alias("n")).first()
             self._stats = (int(row["d"] or 0), int(row["n"] or 0))
         return self._stats

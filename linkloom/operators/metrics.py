@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.session import materialize
+
 RANKING = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("link_count", T.LongType())])
 )
@@ -171,7 +173,7 @@ def metrics_summary(links: DataFrame, k: int = 10) -> DataFrame:
     ``geographic_distribution`` (every country, empty when none) and
     ``ad_based_ratio`` (NULL when every flag is NULL).
     """
-    r = link_rollup(links)
+    r = materialize(link_rollup(links))
     basics = r.agg(
         F.count_distinct("target_domain").alias("total_unique_domains"),
         _rate(F.sum("homepage_links"), F.sum("links")).alias("homepage_ratio"),
@@ -215,7 +217,7 @@ def metrics_summary(links: DataFrame, k: int = 10) -> DataFrame:
 
 def crawl_metrics(links: DataFrame, k: int = 10) -> DataFrame:
     """The per-load metrics form: homepage share in percent, top-``k`` categories and countries, zeros on empty input."""
-    r = link_rollup(links)
+    r = materialize(link_rollup(links))
     basics = r.agg(
         F.count_distinct("target_domain").alias("total_unique_domains"),
         (_rate(F.sum("homepage_links"), F.sum("links")) * 100).alias("homepage_ratio"),
@@ -252,9 +254,7 @@ def crawl_metrics(links: DataFrame, k: int = 10) -> DataFrame:
 
 def crawl_metrics_by(links: DataFrame, key: str, k: int = 10) -> DataFrame:
     """``crawl_metrics`` computed separately for each value of ``key`` (for example each archive file)."""
-    r = (
-        link_rollup_by(links, key)
-    )
+    r = materialize(link_rollup_by(links, key))
     per_domain = r.groupBy(key, "target_domain").agg(
         F.count("subsection").alias("subsections"), F.sum("links").alias("links")
     )

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.operators import enrich, extract, metrics
+from linkloom.operators import enrich, extract, maintenance, metrics
+from linkloom.plans import jobs
+from linkloom.session import run_folder
+from linkloom.sinks import files as sinks
+from linkloom.sinks import report as reports
 from linkloom.sources import lookups as lookup_files
 from linkloom.sources import manifest as listing
-from linkloom.sources import wat
+from linkloom.sources import warc, wat
 from linkloom.tables import Lookups, read_table, suffix_from_tables
 
 
@@ -266,3 +270,208 @@ def top_countries(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_link_audit(spark: SparkSession, root: str) -> DataFrame:
     return metrics.duplicate_link_audit(_links(spark, root))
+
+
+# ---------------------------------------------------------------- WARC
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "warc_records")
+
+
+def html_responses(spark: SparkSession, root: str) -> DataFrame:
+    return warc.html_responses(_records(spark, root))
+
+
+def records_per_segment(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    return warc.records_per_segment(warc.html_responses(_records(spark, root)), n)
+
+
+def html_anchors(spark: SparkSession, root: str) -> DataFrame:
+    return warc.html_anchors(warc.html_responses(_records(spark, root)))
+
+
+def domain_label(spark: SparkSession, root: str) -> DataFrame:
+    anchors = extract.absolute_links(html_anchors(spark, root))
+    labelled = suffix_from_tables(spark, root).add_url_labels(anchors, "href", prefix="_h_")
+    return labelled.select(
+        "file",
+        "record_seq",
+        "anchor_pos",
+        F.col("_h_host").alias("host"),
+        F.col("_h_label").alias("label"),
+        F.col("_h_registered_domain").alias("registered_domain"),
+    )
+
+
+def warc_external_links(spark: SparkSession, root: str) -> DataFrame:
+    return extract.warc_external_links(html_anchors(spark, root), suffix_from_tables(spark, root))
+
+
+def union_segments(spark: SparkSession, root: str) -> DataFrame:
+    return extract.union_segments(external_links(spark, root), warc_external_links(spark, root))
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def links_parquet(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "links_parquet")
+    rows = featured_enriched_links(spark, root, "strict").drop("created_at")
+    sinks.write_links_parquet(rows, out)
+    sinks.write_links_parquet(rows, out)
+    return spark.read.parquet(out).select(
+        "link_id", "source_domain", "target_domain", "source_url", "target_url", "crawl_date",
+        "is_homepage", "subsection", "country", "category", "is_ad_based",
+    )
+
+
+def links_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "links_partitioned")
+    sinks.append_links_partitioned(_links(spark, root), out, ["target_domain"])
+    return sinks.read_links(spark, out).select(*[f.name for f in sinks.LINKS_SCHEMA])
+
+
+def links_read(spark: SparkSession, root: str) -> DataFrame:
+    return links_partitioned(spark, root)
+
+
+def links_bucketed(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "links_bucketed")
+    sinks.write_links_bucketed(_links(spark, root), out)
+    return spark.read.parquet(out).select("source_url", "target_url", "source_domain", "target_domain", "domain_bucket")
+
+
+def links_monthly(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "links_monthly")
+    sinks.write_links_monthly(_links(spark, root), out)
+    back = spark.read.schema(
+        "source_domain string, target_domain string, source_url string, target_url string, crawl_date date, month string"
+    ).parquet(out)
+    return back.select("month", "source_domain", "target_domain", "source_url", "target_url", "crawl_date")
+
+
+def metrics_log(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "metrics_log")
+    sinks.append_metrics_log(metrics_summary(spark, root), out)
+    return spark.read.parquet(out)
+
+
+def metrics_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    out = run_folder(spark, "metrics_snapshot")
+    sinks.save_metrics_snapshot(metrics_summary(spark, root), out, fmt)
+    return sinks.read_metrics_snapshot(spark, out, fmt)
+
+
+def metrics_read(spark: SparkSession, root: str) -> DataFrame:
+    return metrics_snapshot(spark, root, "csv")
+
+
+def metrics_report(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "metrics_report")
+    lines = reports.metrics_report(metrics_summary(spark, root))
+    reports.write_report(lines, out)
+    return lines
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def _metrics_table(spark: SparkSession, root: str) -> str:
+    path = run_folder(spark, "domain_metrics")
+    read_table(spark, root, "domain_metrics").select(*maintenance.METRIC_COLUMNS).write.partitionBy(
+        "crawl_date"
+    ).parquet(path)
+    return path
+
+
+def upsert_domain_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.upsert_domain_metrics(read_table(spark, root, "domain_metrics"), _links(spark, root))
+
+
+def domain_metrics_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    path = _metrics_table(spark, root)
+    jobs.refresh_domain_metrics(spark, _links(spark, root), path)
+    return jobs.refresh_domain_metrics(spark, _links(spark, root), path)
+
+
+def late_dates_refresh(spark: SparkSession, root: str, since: str = "2026-08-01 00:00:00") -> DataFrame:
+    path = _metrics_table(spark, root)
+    return jobs.refresh_domain_metrics(spark, _links(spark, root), path, since=since)
+
+
+def orphan_links(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.orphan_links(_links(spark, root), read_table(spark, root, "site_registry")).select(
+        "link_id", "source_domain"
+    )
+
+
+def checked_links_load(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "checked_links_load")
+    return jobs.checked_links_load(spark, _links(spark, root), read_table(spark, root, "site_registry"), out)
+
+
+def site_registry_refresh(spark: SparkSession, root: str) -> DataFrame:
+    path = run_folder(spark, "site_registry")
+    read_table(spark, root, "site_registry").write.parquet(path)
+    links = _links(spark, root)
+    lk = Lookups.from_tables(spark, root)
+    jobs.refresh_site_registry(spark, links, lk, path)
+    return jobs.refresh_site_registry(spark, links, lk, path).select(*maintenance.PROFILE_COLUMNS)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _landed_wat_files(spark: SparkSession, root: str) -> list[str]:
+    listed = jobs.listed_wat_files(read_table(spark, root, "crawl_manifest"))
+    landed = listed.join(read_table(spark, root, "wat_lines").select("file").distinct(), "file", "left_semi")
+    return [r["file"] for r in landed.orderBy("file_pos").collect()]
+
+
+def wat_enriched_links_job(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "wat_enriched_links_job")
+    return jobs.wat_enriched_links_job(
+        spark, read_table(spark, root, "wat_lines"), read_table(spark, root, "crawl_manifest"),
+        Lookups.from_tables(spark, root), out,
+    )
+
+
+def wat_crawl_metrics_job(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
+    out = run_folder(spark, "wat_crawl_metrics_job")
+    chosen = files if files is not None else _landed_wat_files(spark, root)
+    links, _ = jobs.wat_crawl_metrics_job(
+        spark, read_table(spark, root, "wat_lines"), Lookups.from_tables(spark, root), chosen, out
+    )
+    return links
+
+
+def segment_metrics_job(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    out = run_folder(spark, "segment_metrics_job")
+    return jobs.segment_metrics_job(
+        spark, read_table(spark, root, "wat_lines"), read_table(spark, root, "crawl_manifest"),
+        Lookups.from_tables(spark, root), out, n,
+    )
+
+
+def warc_links_job(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "warc_links_job")
+    return jobs.warc_links_job(spark, _records(spark, root), Lookups.from_tables(spark, root), out)
+
+
+def recompute_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    links_path = run_folder(spark, "stored_links")
+    sinks.append_links_partitioned(_links(spark, root), links_path, ["target_domain"])
+    log = run_folder(spark, "metrics_log")
+    return jobs.recompute_metrics_job(spark, links_path, Lookups.from_tables(spark, root), log)
+
+
+def segment_collection_job(spark: SparkSession, root: str, collected_at: str = "2026-09-01 00:00:00") -> DataFrame:
+    out = run_folder(spark, "segment_batch")
+    jobs.segment_collection_job(read_table(spark, root, "crawl_manifest"), out, collected_at)
+    return spark.read.schema("segments array<string>, total_segments int, collected_at timestamp").json(out)
+
+
+def analytics_report_job(spark: SparkSession, root: str, first_date=None, last_date=None) -> DataFrame:
+    out = run_folder(spark, "analytics_report")
+    return jobs.analytics_report_job(_links(spark, root), Lookups.from_tables(spark, root), out, first_date, last_date)
