@@ -289,7 +289,7 @@ def open_warc(path: str, max_bytes: int | None = None):
     from pyarrow import fs as pafs
 
     filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    raw = filesystem.open_input_stream(inner)
+    raw = filesystem.open_input_stream(inner, compression=None)
     capped = _CappedReader(raw, max_bytes)
     if path.endswith(".gz"):
         return io.BufferedReader(_TolerantGzip(capped), 1 << 20)
