@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import urls
 from linkloom.operators import enrich, extract, maintenance, metrics
 from linkloom.plans import jobs
-from linkloom.session import run_folder
+from linkloom.session import run_folder, spread
 from linkloom.sinks import files as sinks
 from linkloom.sinks import report as reports
 from linkloom.sources import lookups as lookup_files
@@ -24,7 +24,7 @@ from linkloom.tables import Lookups, read_table, suffix_from_tables
 
 
 def _links(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stored_links")
+    return spread(read_table(spark, root, "stored_links"))
 
 
 # ---------------------------------------------------------------- URL features

@@ -65,3 +65,15 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """Spread ``df`` round-robin over the cluster's cores when its scan yields fewer partitions.
+
+    CPU-heavy per-row work (JSON parsing, URL expressions, HTML tokenizing) then
+    runs on every core even when the input is a single file split. Large inputs,
+    which already have at least as many splits as cores, are left untouched, so
+    this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

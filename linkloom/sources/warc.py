@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.session import spread
+
 # The executor-side functions below travel with the task, so Python workers need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -144,7 +146,8 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def html_anchors(responses: DataFrame) -> DataFrame:
     """One row per ``<a>`` start tag with an ``href``: ``file, record_seq, source_url, anchor_pos, href``."""
-    return responses.select("file", "record_seq", "target_uri", "html").mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
+    chosen = spread(responses.select("file", "record_seq", "target_uri", "html"))
+    return chosen.mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
 
 
 # ---------------------------------------------------------------- WARC file reader

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.labels import SuffixRules
+from linkloom.session import spread
 
 ENVELOPE = "$.Envelope"
 PAYLOAD = "$.Envelope['Payload-Metadata']"
@@ -109,7 +110,7 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     ``no_uri`` (skipped silently), ``domain_error`` or ``ok``, and ``links`` is the
     ``Links`` array (NULL when absent) for ``ok`` records.
     """
-    p = _parsed(wat_lines).withColumn("status", line_status(F.col("line"), F.col("v")))
+    p = _parsed(spread(wat_lines)).withColumn("status", line_status(F.col("line"), F.col("v")))
     v = F.col("v")
     env = F.try_variant_get(v, ENVELOPE, "variant")
     header = F.try_variant_get(v, HEADER, "variant")
