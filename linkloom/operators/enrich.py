@@ -56,26 +56,30 @@ def registered_domains(links: DataFrame, suffix: SuffixRules, url: str = "target
 
 def ad_flag(df: DataFrame, ad_domains: DataFrame, domain: str = "registered_domain") -> DataFrame:
     """Add ``is_ad_based``: ``domain`` equals an entry of the ad list (exact, case-sensitive); never NULL."""
-    ads = broadcast_checked(materialize(ad_domains.select(F.col("domain").alias("_ad")).distinct()))
+    ads = broadcast_checked(ad_domains.select(F.col("domain").alias("_ad")).distinct())
     joined = df.join(ads, df[domain] == ads["_ad"], "left")
     return joined.withColumn("is_ad_based", F.col("_ad").isNotNull()).drop("_ad")
 
 
-def pattern_category_expr(patterns: DataFrame, domain: Column) -> Column:
+def pattern_category_expr(patterns, domain: Column) -> Column:
     """Ordered CASE expression: category of the first pattern (by priority) contained in ``domain``.
 
-    The pattern file is configuration of bounded size; turning it into one
+    ``patterns`` is the pattern DataFrame or its ``(priority, pattern, category)``
+    rows. The pattern file is configuration of bounded size; turning it into one
     expression keeps the match inside generated code with no join.
     """
-    rows = patterns.orderBy("priority").limit(MAX_PATTERNS + 1).collect()
+    if isinstance(patterns, DataFrame):
+        rows = [tuple(r) for r in patterns.orderBy("priority").limit(MAX_PATTERNS + 1).collect()]
+    else:
+        rows = sorted(patterns)
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} category patterns; use pattern_category_join")
     expr = None
-    for r in rows:
-        if r["pattern"] is None:
+    for _, pattern, category in rows:
+        if pattern is None:
             continue
-        cond = F.instr(domain, F.lit(r["pattern"])) > 0
-        expr = F.when(cond, F.lit(r["category"])) if expr is None else expr.when(cond, F.lit(r["category"]))
+        cond = F.instr(domain, F.lit(pattern)) > 0
+        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     return F.lit(None).cast("string") if expr is None else expr
 
 
@@ -106,9 +110,7 @@ def directory_answers(directory: DataFrame) -> DataFrame:
     return directory.groupBy("domain").agg(F.max(F.nullif(F.col("category"), F.lit(""))).alias("dir_category"))
 
 
-def domain_category(
-    domains: DataFrame, directory: DataFrame, patterns: DataFrame, domain: str = "registered_domain"
-) -> DataFrame:
+def domain_category(domains: DataFrame, directory: DataFrame, patterns, domain: str = "registered_domain") -> DataFrame:
     """Add ``category`` and ``source``: the directory answer, else the first pattern, else the fixed rules."""
     answers = directory_answers(directory)
     joined = domains.join(answers, domains[domain] == answers["domain"], "left").drop(answers["domain"])
@@ -173,7 +175,7 @@ def label_registered_domains(
     """Country, category and ad flag of each registered domain in ``domains`` (one column)."""
     d = domains.select(domain).filter(F.col(domain).isNotNull()).distinct()
     with_country = domain_country(d, lookups.dns_answers, lookups.ip_blocks, domain).drop("ip")
-    with_category = domain_category(with_country, lookups.company_directory, lookups.category_patterns, domain)
+    with_category = domain_category(with_country, lookups.company_directory, lookups.pattern_rows, domain)
     return ad_flag(with_category.drop("source"), lookups.ad_domains, domain)
 
 

@@ -159,7 +159,7 @@ def ad_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pattern_category(spark: SparkSession, root: str) -> DataFrame:
-    patterns = lookup_files.category_patterns_scan(read_table(spark, root, "category_rules_file"))
+    patterns = Lookups.from_tables(spark, root).pattern_rows
     return enrich.pattern_category(_target_registered(spark, root), patterns)
 
 
@@ -169,7 +169,7 @@ def rule_category(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_category(spark: SparkSession, root: str) -> DataFrame:
     lk = Lookups.from_tables(spark, root)
-    return enrich.domain_category(_target_registered(spark, root), lk.company_directory, lk.category_patterns)
+    return enrich.domain_category(_target_registered(spark, root), lk.company_directory, lk.pattern_rows)
 
 
 def domain_country(spark: SparkSession, root: str) -> DataFrame:

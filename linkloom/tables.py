@@ -14,8 +14,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.labels import SuffixRules
+from linkloom.session import materialize
 from linkloom.sources import lookups
 
+# Prepared lookups per (Spark context, tables folder): lookup files are
+# configuration, read and prepared once per session.
+_PREPARED: dict[tuple[int, str], "Lookups"] = {}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the tables folder ``root``."""
@@ -33,6 +38,7 @@ class Lookups:
     dns_answers: DataFrame
     ip_blocks: DataFrame
     _suffix: SuffixRules | None = field(default=None, repr=False)
+    _pattern_rows: list | None = field(default=None, repr=False)
 
     @property
     def suffix(self) -> SuffixRules:
@@ -40,18 +46,32 @@ class Lookups:
             self._suffix = SuffixRules(self.suffix_rules)
         return self._suffix
 
+    @property
+    def pattern_rows(self) -> list:
+        """The category patterns in priority order, as ``(priority, pattern, category)`` rows."""
+        if self._pattern_rows is None:
+            self._pattern_rows = [tuple(r) for r in self.category_patterns.orderBy("priority").collect()]
+        return self._pattern_rows
+
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "Lookups":
-        return cls(
+        """Lookups of a tables folder, prepared once per Spark context and folder."""
+        key = (id(spark.sparkContext), root.rstrip("/"))
+        cached = _PREPARED.get(key)
+        if cached is not None:
+            return cached
+        prepared = cls(
             suffix_rules=lookups.suffix_rules_scan(read_table(spark, root, "suffix_list_lines")),
-            ad_domains=lookups.ad_domains_scan(read_table(spark, root, "ad_list_file")),
+            ad_domains=materialize(lookups.ad_domains_scan(read_table(spark, root, "ad_list_file"))),
             category_patterns=lookups.category_patterns_scan(read_table(spark, root, "category_rules_file")),
             company_directory=read_table(spark, root, "company_directory"),
             dns_answers=read_table(spark, root, "dns_answers"),
             ip_blocks=read_table(spark, root, "ip_blocks"),
         )
+        _PREPARED[key] = prepared
+        return prepared
 
 
 def suffix_from_tables(spark: SparkSession, root: str) -> SuffixRules:
-    """Suffix rules read from ``suffix_list_lines`` of a tables folder."""
-    return SuffixRules(lookups.suffix_rules_scan(read_table(spark, root, "suffix_list_lines")))
+    """Suffix rules read from ``suffix_list_lines`` of a tables folder (prepared once per session)."""
+    return Lookups.from_tables(spark, root).suffix
