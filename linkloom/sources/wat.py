@@ -16,7 +16,7 @@ Line status:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.labels import SuffixRules
@@ -34,25 +34,35 @@ _JSON_SCALAR = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|
 
 
 def read_wat_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read gzipped (or plain) WAT files into ``(file, line_no, line)``.
+    """Read gzipped (or plain) WAT files into ``(file, line_no, line)``; see ``number_lines``."""
+    return number_lines(scan_lines(spark.read, paths))
 
-    A gzip file is never split, so each file is read by one task in order and
-    ``monotonically_increasing_id`` right after the scan numbers its lines; the
-    per-file offset comes from a small per-file aggregate.
-    """
-    raw = spark.read.text(paths).select(
+
+def scan_lines(reader, paths) -> DataFrame:
+    """Text lines with the columns ``number_lines`` needs: ``file, _block, _id, line``."""
+    return reader.text(paths).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    return number_lines(raw)
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Turn ``(file, _id, line)`` rows, ids increasing through each file, into 0-based ``line_no``."""
-    starts = raw.groupBy("file").agg(F.min("_id").alias("_start"))
-    return raw.join(F.broadcast(starts), "file").select(
-        "file", (F.col("_id") - F.col("_start")).alias("line_no"), "line"
+    """Give ``(file, _block, _id, line)`` rows their 0-based ``line_no`` within the file.
+
+    ``_id`` comes from ``monotonically_increasing_id`` right after the scan, so it
+    increases through each file split (``_block`` is the split's start offset).
+    A small aggregate per split gives its first id and line count; the lines of
+    the earlier splits of the same file give its offset. Splits of one file may
+    land in any partition order, so this is exact for gzipped files (one split)
+    and for plain files cut into many splits alike.
+    """
+    chunks = raw.groupBy("file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    return raw.join(F.broadcast(offsets), ["file", "_block"]).select(
+        "file", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line"
     )
 
 

@@ -34,7 +34,10 @@ LINK_COLUMNS = [
 def _process_batch(spark: SparkSession, listed: DataFrame, suffix: SuffixRules, out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(
-            F.col("_path").alias("file"), F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")
+            F.col("_path").alias("file"),
+            F.col("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
         )
         lines = number_lines(raw)
         named = lines.withColumn("file_name", urls.file_name(F.col("file"))).join(F.broadcast(listed), "file_name")
@@ -70,7 +73,9 @@ def ingest_available(
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(landing).select("value", F.col("_metadata.file_path").alias("_path"))
+    stream = reader.load(landing).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")
+    )
     query = (
         stream.writeStream.foreachBatch(_process_batch(spark, listed, suffix, out))
         .option("checkpointLocation", checkpoint)
