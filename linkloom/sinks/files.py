@@ -7,9 +7,10 @@ Layouts:
 * ``write_links_bucketed``: partitioned by a stable 100-way hash of the source label;
 * ``write_links_monthly``: partitioned by crawl month ``yyyy_MM``, sorted by both labels.
 
-Partitioned writes spread every partition value over a few tasks with a salt, so
-a label holding a third of all links is written by several tasks instead of one,
-while each directory still receives only a few files.
+Partitioned writes use Spark's ``rebalance`` hint on the partition columns: with
+adaptive execution, a partition value holding a third of all links is split into
+tasks of the advisory partition size instead of going to one writer, and small
+values are merged, so each directory receives few, well-sized files.
 """
 
 from __future__ import annotations
@@ -49,13 +50,9 @@ METRICS_SCHEMA = T.StructType(
 )
 RANKING_COLUMNS = ["top_domains", "top_categories", "geographic_distribution"]
 
-# Tasks that share the rows of one partition value in partitioned writes.
-WRITERS_PER_VALUE = 8
-
-
-def _salted(df: DataFrame, cols: list[str], writers: int = WRITERS_PER_VALUE) -> DataFrame:
-    salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(writers))
-    return df.repartition(*[F.col(c) for c in cols], salt)
+def _balanced(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows grouped by ``cols`` for a partitioned write, hot values split by adaptive execution."""
+    return df.hint("rebalance", *cols)
 
 
 def write_links_parquet(links: DataFrame, path: str) -> None:
@@ -66,7 +63,7 @@ def write_links_parquet(links: DataFrame, path: str) -> None:
 def append_links_partitioned(links: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Append ``links`` to a dataset partitioned by ``partition_cols`` (default ``[target_domain]``)."""
     cols = partition_cols or ["target_domain"]
-    _salted(links, cols).write.mode("append").partitionBy(*cols).parquet(path)
+    _balanced(links, cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def read_links(spark: SparkSession, path: str, schema: T.StructType = LINKS_SCHEMA) -> DataFrame:
@@ -89,7 +86,7 @@ def write_links_bucketed(links: DataFrame, path: str, buckets: int = 100) -> Non
     )
     if out.isEmpty():
         return
-    _salted(out, ["domain_bucket"]).write.mode("append").partitionBy("domain_bucket").parquet(path)
+    _balanced(out, ["domain_bucket"]).write.mode("append").partitionBy("domain_bucket").parquet(path)
 
 
 def monthly_links(links: DataFrame) -> DataFrame:
@@ -108,7 +105,7 @@ def write_links_monthly(links: DataFrame, path: str) -> None:
     """Dated links partitioned by month (any month), rows sorted by source then target label in each file."""
     m = monthly_links(links)
     (
-        _salted(m, ["month"])
+        _balanced(m, ["month"])
         .sortWithinPartitions("month", "source_domain", "target_domain")
         .write.mode("append")
         .partitionBy("month")
