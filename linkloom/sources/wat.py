@@ -10,6 +10,7 @@ Line status:
 
 * ``blank``: empty or white space only;
 * ``not_json``: not one complete JSON value (WARC header lines, truncated records);
+  a key repeated within an object keeps its last value;
 * ``not_object``: JSON, but not an object;
 * ``object``: a JSON object.
 """
@@ -98,6 +99,8 @@ def line_status(line: Column, parsed: Column) -> Column:
 
 
 def _parsed(wat_lines: DataFrame) -> DataFrame:
+    # A key repeated in one object keeps its last value, as JSON readers commonly do.
+    wat_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return wat_lines.select("file", "line_no", "line", F.try_parse_json(F.col("line")).alias("v"))
 
 

@@ -56,6 +56,8 @@ LINES = [
     "null",
     '{"Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": "https://t.com/"}',
     record("https://www.site.com/p", [{"href": "https://other.org/x"}]),
+    '{"Envelope": null, "Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": "https://dup.com/"}, '
+    '"Payload-Metadata": {"HTTP-Response-Metadata": {"HTML-Metadata": {"Links": [{"href": "https://far.net/"}]}}}}}',
 ]
 
 
