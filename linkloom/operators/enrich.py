@@ -185,8 +185,11 @@ def domain_dimension(links: DataFrame, lookups, order: Column | None = None) ->
     The labels of a target label come from its first URL (``order``, default ``link_id``).
     """
     samples = domain_samples(links, order).drop("link_count")
-    with_reg = lookups.suffix.add_url_labels(samples, "sample_url", prefix="_s_").select(
-        "target_domain", "sample_url", F.col("_s_registered_domain").alias("registered_domain")
+    # One row per target label, read by both sides of the final join: computed once.
+    with_reg = materialize(
+        lookups.suffix.add_url_labels(samples, "sample_url", prefix="_s_").select(
+            "target_domain", "sample_url", F.col("_s_registered_domain").alias("registered_domain")
+        )
     )
     labels = label_registered_domains(with_reg, lookups)
     dim = with_reg.join(labels, "registered_domain", "left")

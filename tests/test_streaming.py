@@ -16,6 +16,7 @@ from tests.test_maintenance_sinks import LINKS
 
 
 def wat_file(folder, name, target):
+    # A one-record WAT file made up for the test.
     path = os.path.join(folder, "crawl-data/X/segments/1/wat", name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     rec = {"Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": "https://src.com/"},
