@@ -341,11 +341,16 @@ def domain_degree(links: DataFrame) -> DataFrame:
 
 def domain_profile(links: DataFrame) -> DataFrame:
     """Per target label: link count, homepage share, distinct subsections, ad share and country."""
-    r = link_rollup(links)
-    return r.groupBy(F.col("target_domain").alias("domain")).agg(
+    per_section = link_rollup(links).groupBy("target_domain", "subsection").agg(
+        F.sum("links").alias("links"),
+        F.sum("homepage_links").alias("homepage_links"),
+        F.sum("ad_links").alias("ad_links"),
+        F.max("country").alias("country"),
+    )
+    return per_section.groupBy(F.col("target_domain").alias("domain")).agg(
         F.sum("links").cast("long").alias("link_count"),
         _rate(F.sum("homepage_links"), F.sum("links")).alias("homepage_ratio"),
-        F.count_distinct("subsection").cast("double").alias("avg_subsections"),
+        F.count("subsection").cast("double").alias("avg_subsections"),
         _rate(F.sum("ad_links"), F.sum("links")).alias("ad_based_ratio"),
         F.max("country").alias("country_code"),
     )
