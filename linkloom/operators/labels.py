@@ -64,7 +64,7 @@ class SuffixRules:
         depth, size = self._depth_and_size()
         tag = "_sfx" + uuid.uuid4().hex[:8]
         h = f"{tag}_h"
-        out = df.withColumn(h, host)
+        out = df.select("*", host.alias(h))
         parts = F.split(F.col(h), r"\.")
         n = F.size(parts)
         lower_h = F.lower(F.col(h))
@@ -99,16 +99,17 @@ class SuffixRules:
             .otherwise(F.element_at(parts, n - s))
         )
         suffix = F.when(F.col(h).isNotNull() & ~ip & (s > 0) & (s < n), F.array_join(F.slice(parts, n - s + 1, s), "."))
-        out = out.withColumn(f"{prefix}label", label).withColumn(f"{prefix}suffix", suffix)
         registered = F.when(
-            F.col(f"{prefix}label") != "",
-            F.when(
-                F.col(f"{prefix}suffix").isNotNull(),
-                F.concat(F.lower(F.col(f"{prefix}label")), F.lit("."), F.lower(F.col(f"{prefix}suffix"))),
-            ).otherwise(F.lower(F.col(f"{prefix}label"))),
+            label != "",
+            F.when(suffix.isNotNull(), F.concat(F.lower(label), F.lit("."), F.lower(suffix))).otherwise(F.lower(label)),
+        )
+        kept = [F.col(c) for c in df.columns if c not in (f"{prefix}label", f"{prefix}suffix", f"{prefix}registered_domain")]
+        return out.select(
+            *kept,
+            label.alias(f"{prefix}label"),
+            suffix.alias(f"{prefix}suffix"),
+            registered.alias(f"{prefix}registered_domain"),
         )
-        out = out.withColumn(f"{prefix}registered_domain", registered)
-        return out.drop(*[c for c in out.columns if c.startswith(tag)])
 
     def add_url_labels(self, df: DataFrame, url: str, prefix: str = "") -> DataFrame:
         """``add_labels`` for the host of URL column ``url``; also adds ``{prefix}host``."""
