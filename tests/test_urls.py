@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 
