@@ -179,11 +179,18 @@ def label_registered_domains(
     return ad_flag(with_category.drop("source"), lookups.ad_domains, domain)
 
 
-def domain_dimension(links: DataFrame, lookups, order: Column | None = None) -> DataFrame:
+def domain_dimension(
+    links: DataFrame, lookups, order: Column | None = None, match_on: str = "registered"
+) -> DataFrame:
     """One row per target label: ``target_domain, sample_url, registered_domain, country, category, is_ad_based``.
 
     The labels of a target label come from its first URL (``order``, default ``link_id``).
+    Lookups match on the lower-case registered domain of that URL; with
+    ``match_on='label'`` they match on the bare target label instead, so lists of
+    registered domains, the ending rules and DNS answers find nothing for it.
     """
+    if match_on not in ("registered", "label"):
+        raise ValueError(f"match_on must be 'registered' or 'label', not {match_on!r}")
     samples = domain_samples(links, order).drop("link_count")
     # One row per target label, read by both sides of the final join: computed once.
     with_reg = materialize(
@@ -191,8 +198,9 @@ def domain_dimension(links: DataFrame, lookups, order: Column | None = None) ->
             "target_domain", "sample_url", F.col("_s_registered_domain").alias("registered_domain")
         )
     )
-    labels = label_registered_domains(with_reg, lookups)
-    dim = with_reg.join(labels, "registered_domain", "left")
+    key = "registered_domain" if match_on == "registered" else "target_domain"
+    labels = label_registered_domains(with_reg.select(F.col(key).alias("_key")), lookups, "_key")
+    dim = with_reg.join(labels, with_reg[key] == labels["_key"], "left").drop("_key")
     return dim.select(
         "target_domain",
         "sample_url",

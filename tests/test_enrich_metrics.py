@@ -110,3 +110,15 @@ def test_report_lines(spark):
     assert "Top Categories:" in lines and "- News: 6 links" in lines
     assert "Geographic Distribution:" not in lines
     assert not any(line.startswith("Ad-based") for line in lines)
+
+
+def test_label_matching_uses_the_bare_label(spark, sf001):
+    from linkloom.tables import Lookups, read_table
+    lk = Lookups.from_tables(spark, sf001)
+    links = read_table(spark, sf001, "stored_links")
+    ads = {r["domain"] for r in lk.ad_domains.collect()}
+    by_label = enrich.domain_dimension(links, lk, match_on="label").collect()
+    assert {r["target_domain"] for r in by_label if r["is_ad_based"]} == {r["target_domain"] for r in by_label} & ads
+    by_domain = enrich.domain_dimension(links, lk)
+    assert by_domain.filter(F.col("is_ad_based")).count() > sum(1 for r in by_label if r["is_ad_based"])
+    assert by_domain.count() == len(by_label)
