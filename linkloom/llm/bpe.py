@@ -20,14 +20,15 @@ import base64
 import heapq
 import sys
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from linkloom.llm.columns import add_columns
 
 # Symbols. LONE_SPACE and LONE_WHITE are white space right before other text, WHITE any other.
 LETTER, NUMBER, OTHER, WHITE, LONE_SPACE, LONE_WHITE, SHORT_CONTRACTION, LONG_CONTRACTION, TEXT_END = range(9)
@@ -244,34 +245,37 @@ def _vocabulary(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_column(spark: SparkSession, text: Column, rank_file: str) -> Column:
-    """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
+def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """``df`` with the token ids of its column ``text``, packed as little-endian unsigned 32-bit integers.
 
     No special tokens are recognised: their strings are ordinary text. A null text
-    counts as empty and gives zero bytes. ``rank_file`` is read where the plan is built.
+    counts as empty and gives zero bytes. With ``decoded``, the ids are decoded
+    again in the same pass, into a column of that name. ``rank_file`` is read
+    where the plan is built.
     """
-    data = _vocabulary(spark, rank_file)
+    data = _vocabulary(df.sparkSession, rank_file)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make():
         codec = _codec(data.value)
-        for texts in batches:
-            yield pd.Series(codec.encode(texts.tolist()), dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+        def encode(texts: list[str | None]) -> tuple:
+            packed = codec.encode([t or "" for t in texts])
+            return (packed, [codec.decode(x) for x in packed]) if decoded else (packed,)
+
+        return encode
+
+    return add_columns(df, [text], {c: T.BinaryType() for c in (ids, decoded) if c}, make)
 
 
-def decode_column(spark: SparkSession, ids: Column, rank_file: str) -> Column:
-    """The UTF-8 bytes that packed token ids stand for; null ids count as none."""
-    data = _vocabulary(spark, rank_file)
+def decode_documents(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``df`` with the UTF-8 bytes that packed token ids stand for; null ids count as none."""
+    data = _vocabulary(df.sparkSession, rank_file)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make():
         codec = _codec(data.value)
-        for packed in batches:
-            yield pd.Series([codec.decode(x) for x in packed], dtype=object)
+        return lambda packed: ([codec.decode(x or b"") for x in packed],)
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    return add_columns(df, [ids], {decoded: T.BinaryType()}, make)
 
 
 def token_count(ids: Column) -> Column:

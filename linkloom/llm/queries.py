@@ -22,10 +22,10 @@ def bpe_tokens(spark: SparkSession, root: str, rank_file: str | None = None) ->
     A null text counts as empty.
     """
     ranks = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = read_table(spark, root, "documents").select("doc_id", bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
-    return ids.select(
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encode_documents(documents, ranks, decoded="decoded").select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_column(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
