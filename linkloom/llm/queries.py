@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe
+from linkloom.llm import bpe, toxicity
 from linkloom.tables import read_table
 
 
@@ -29,3 +29,23 @@ def bpe_tokens(spark: SparkSession, root: str, rank_file: str | None = None) ->
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The model learned from labelled documents, without those held out for testing."""
+    learned_from = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    sample = F.broadcast(toxicity.sample_ids(learned_from))  # at most TOXIC_TEXTS + CLEAN_TEXTS rows
+    return toxicity.fit(read_table(spark, root, "documents").select("doc_id", "text").join(sample, "doc_id"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, by checksum of the id, that training never sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for toxicity; ``held_out`` rows allow an honest test of the scores."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return toxicity_model(spark, root).score(documents).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
