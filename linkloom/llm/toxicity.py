@@ -155,20 +155,24 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 80, r
     Both classes weigh the same in the loss.
     """
     numbers: dict[str, int] = {}
-    found = [WORD.findall(t.lower()) for t in texts]
-    tokens = np.fromiter((numbers.setdefault(w, len(numbers)) for words in found for w in words), np.int64)
-    sizes = np.array([len(words) for words in found])
-    words, part = list(numbers), 50_000
+    found = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
+    tokens, sizes = np.concatenate(found), np.array([len(x) for x in found])
+    words, part = list(numbers), 20_000
     parts = [gram_buckets(words[i : i + part]) for i in range(0, len(words), part)]
     counts = np.concatenate([np.diff(np.append(first, len(found))) for found, first in parts])
     buckets = np.concatenate([found.astype(np.int32) for found, _ in parts])
-    del parts
+    del parts, found, words, texts
     # N-grams met a few times only would let the model learn single texts by heart.
-    often = np.bincount(buckets, np.repeat(np.bincount(tokens, minlength=len(numbers)), counts), BUCKETS) >= least
+    often = np.bincount(buckets, np.repeat(np.bincount(tokens, minlength=len(numbers)).astype(np.float32), counts), BUCKETS) >= least
     kept = often[buckets]
-    ends = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], np.cumsum(counts)))]
+    ends = np.concatenate(([0], np.cumsum(np.add.reduceat(kept, np.cumsum(counts) - counts, dtype=np.int64))))
     first, some_of = ends[:-1], np.diff(ends)
-    used, buckets = np.unique(buckets[kept], return_inverse=True)
+    buckets = buckets[kept]
+    del kept
+    used = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    buckets = place[buckets]
     rng = np.random.default_rng(seed)
     y = np.asarray(toxic, float)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
@@ -213,7 +217,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxici
     rows = labelled.where(F.col(label).isNotNull() & (F.length(text) <= TRAINING_CHARS)).select(text, F.col(label).cast("int").alias(label)).toPandas()
     if rows[label].nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32).tobytes(), -40.0)
-    return train(rows[text].tolist(), rows[label].to_numpy())
+    return train(rows.pop(text).tolist(), rows[label].to_numpy())
 
 
 def sample_ids(labels: DataFrame, key: str = "doc_id", label: str = "toxic", toxic: int = TOXIC_TEXTS, clean: int = CLEAN_TEXTS) -> DataFrame:
