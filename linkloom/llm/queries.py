@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, toxicity
+from linkloom.llm import bpe, mixing, toxicity
 from linkloom.tables import read_table
 
 
@@ -49,3 +49,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return toxicity_model(spark, root).score(documents).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def source_mix(spark: SparkSession, root: str, weights: tuple[float, ...] = (5, 2, 1)) -> DataFrame:
+    """Words taken from every document when sources are mixed to weights, at most three times each source."""
+    documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix(documents, weights)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

@@ -26,14 +26,14 @@ from pyspark.sql import types as T
 from linkloom.llm.columns import add_columns
 
 WORD = re.compile(r"\w+")
-GRAMS = (3, 4, 5, 6)
+GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 
 #: Words per passage; passages start every half of that.
 PASSAGE = 16
 
 #: Training reads at most so many toxic and clean texts, none longer than TRAINING_CHARS.
-TOXIC_TEXTS, CLEAN_TEXTS, TRAINING_CHARS = 2000, 8000, 50_000
+TOXIC_TEXTS, CLEAN_TEXTS, TRAINING_CHARS = 1500, 5000, 50_000
 
 #: Words whose score a Python worker keeps; the cache starts anew when full.
 CACHE_WORDS = 400_000
