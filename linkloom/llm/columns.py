@@ -35,3 +35,25 @@ def add_columns(df: DataFrame, inputs: list[str], outputs: dict[str, T.DataType]
                 yield pa.RecordBatch.from_arrays([*rows.columns[:n], *map(pa.array, new, kinds)], names)
 
     return source.mapInArrow(run, T.StructType([*kept, *(T.StructField(c, t) for c, t in outputs.items())]))
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each combination of ``keys`` as one table, from batches sorted by them.
+
+    Only one group at a time is held, so groups must be bounded.
+    """
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = list(zip(*(batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys), strict=True))
+        cuts = [0, *(i for i in range(1, len(values)) if values[i] != values[i - 1]), len(values)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if held and values[a] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+            last = values[a]
+    if held:
+        yield pa.Table.from_batches(held)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, mixing, toxicity
+from linkloom.llm import bpe, mixing, near_dedup, toxicity
 from linkloom.tables import read_table
 
 
@@ -56,3 +56,8 @@ def source_mix(spark: SparkSession, root: str, weights: tuple[float, ...] = (5,
     documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix(documents, weights)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicates of every document, and which document of each stays."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
