@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, mixing, near_dedup, toxicity
+from linkloom.llm import bpe, mixing, near_dedup, substring_dedup, toxicity
 from linkloom.tables import read_table
 
 
@@ -61,3 +61,9 @@ def source_mix(spark: SparkSession, root: str, weights: tuple[float, ...] = (5,
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The component of near-duplicates of every document, and which document of each stays."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document because a passage of 35 words around them occurs again."""
+    left = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
