@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.llm.columns import sorted_groups
 from linkloom.session import materialize
 
 #: Documents per group, on average, at each level of the tree.
@@ -97,28 +98,16 @@ def round_pairs(rows: list[tuple], last: bool) -> list[tuple[float, bool]]:
 
 def _settle(df: DataFrame, last: bool) -> DataFrame:
     """One level of pairing within each (source, group)."""
+    names = df.columns
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            new = rows[["source_no", "group"]].ne(rows[["source_no", "group"]].shift()).any(axis=1)
-            end = int(new[new].index[-1])  # the last group may go on in the next batch
-            rest = rows.iloc[end:].reset_index(drop=True)
-            if end:
-                yield settle_groups(rows.iloc[:end], new.iloc[:end])
-        if rest is not None and len(rest):
-            yield settle_groups(rest, rest.index == 0)
-
-    def settle_groups(rows: pd.DataFrame, new) -> pd.DataFrame:
-        values, out = list(zip(rows["part"].tolist(), rows["size"].tolist(), rows["chance"].tolist(), strict=True)), []
-        starts = [i for i, x in enumerate(new) if x] + [len(values)]
-        for a, b in zip(starts, starts[1:], strict=False):
-            out += round_pairs(values[a:b], last)
-        return rows.assign(part=[p for p, _ in out], settled=[s for _, s in out])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, ["source_no", "group"]):
+            part, settled = zip(*round_pairs(list(zip(*(rows[c].to_pylist() for c in ("part", "size", "chance")), strict=True)), last), strict=True)
+            new = {"part": pa.array(part, pa.float64()), "settled": pa.array(settled, pa.bool_())}
+            yield from pa.table({c: new.get(c, rows[c]) for c in names}).combine_chunks().to_batches()
 
     placed = df.repartition("source_no", "group").sortWithinPartitions("source_no", "group", "key")
-    return placed.mapInPandas(run, df.schema)
+    return placed.mapInArrow(run, df.schema)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, most: float = 3.0, key: str = "doc_id", seed: int = 1) -> DataFrame:

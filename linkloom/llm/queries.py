@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, mixing, near_dedup, substring_dedup, toxicity
+from linkloom.llm import bpe, captures, mixing, near_dedup, substring_dedup, toxicity
+from linkloom.session import run_folder
 from linkloom.tables import read_table
 
 
@@ -67,3 +68,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document because a passage of 35 words around them occurs again."""
     left = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page as a WARC record, read the archives back and list the captures in global order.
+
+    Pages carry no capture time; one second per page id stands for it.
+    """
+    pages = read_table(spark, root, "pages").select(
+        F.col("page_id").alias("id"), "url", F.timestamp_seconds(F.lit(1_767_225_600) + F.col("page_id")).alias("captured"), F.col("html").alias("payload")
+    )
+    folder = run_folder(spark, "captures")
+    captures.write_captures(pages, folder)
+    history = captures.capture_history(captures.read_captures(spark, folder, payload=False))
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, r"(-?\d+)>$", 1).try_cast("long")
+
+    return history.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "url_key", "captured"
+    )
