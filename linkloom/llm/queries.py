@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, captures, mixing, near_dedup, substring_dedup, toxicity
+from linkloom.llm import bpe, captures, licences, mixing, near_dedup, substring_dedup, toxicity
 from linkloom.session import run_folder
 from linkloom.tables import read_table
 
@@ -88,3 +88,8 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     return history.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "url_key", "captured"
     )
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes, and the licence sentences found in it."""
+    return licences.add_licences(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
