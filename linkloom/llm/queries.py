@@ -66,8 +66,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document because a passage of 35 words around them occurs again."""
-    left = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    left = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), spacing=False)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def page_captures(spark: SparkSession, root: str) -> DataFrame:

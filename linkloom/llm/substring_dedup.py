@@ -18,6 +18,8 @@ compressed; sorted counts of a common passage are added up before they are shuff
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import zstandard
@@ -30,6 +32,7 @@ from linkloom.llm.words import mix, runs, word_hashes
 from linkloom.session import materialize
 
 WINDOW, ANCHOR = 35, 8
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,37 +98,50 @@ def _windows(window: int):
     return hashes
 
 
-def _drop(window: int):
+def _without(text: str, gone: np.ndarray) -> str:
+    """``text`` less the words marked in ``gone``; white space between the others stays."""
+    out, end = [], 0
+    for word, out_of in zip(WORD.finditer(text), gone.tolist(), strict=True):
+        if not out_of:
+            out.append(text[end : word.end()])
+        end = word.end()
+    return "".join([*out, text[end:]]) if not gone.all() else ""
+
+
+def _drop(window: int, spacing: bool):
     def drop(packed: list[bytes], starts: list[list[int] | None], copied: list[bool]) -> tuple:
         sizes, removed, kept = [], [], []
         for data, repeated, all_ in zip(packed, starts, copied, strict=True):
-            words = _unpack(data).encode("utf-8", "surrogatepass").split()
+            text = _unpack(data)
+            words = text.encode("utf-8", "surrogatepass").split()
+            gone = np.full(len(words), all_ and len(words) >= window)
+            if repeated and not gone.any():
+                ends = np.bincount(np.array(repeated) + window, minlength=len(words) + 1)
+                gone = np.cumsum(np.bincount(repeated, minlength=len(words) + 1) - ends)[:-1] > 0
             sizes.append(len(words))
-            if all_ and len(words) >= window:
-                removed.append(len(words))
-                kept.append("")
-                continue
-            change = np.zeros(len(words) + 1, np.int64)
-            if repeated:
-                at = np.array(repeated)
-                change += np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
-            gone = np.cumsum(change)[:-1] > 0
             removed.append(int(gone.sum()))
-            kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode("utf-8", "surrogatepass"))
-        return sizes, removed, kept
+            if spacing:
+                kept.append(_without(text, gone) if removed[-1] else text)
+            else:
+                kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode("utf-8", "surrogatepass"))
+        return kept, sizes, removed
 
     return drop
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """(key, n_words, n_removed, kept) per row of ``docs``; ``kept`` holds the words left, joined by one space.
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, spacing: bool = True) -> DataFrame:
+    """``docs`` with ``text`` less its repeated words, and the new columns n_words and n_removed.
 
-    Words are parted by ASCII white space. Null texts have no words. Rows are told apart
-    by key and text together, so rows that repeat a key, or have none, each get their own result.
+    Words are parted by ASCII white space. With ``spacing`` the white space between the
+    words left stays as it was, and texts without repeats are unchanged; otherwise one
+    space joins the words. A null text becomes an empty one. Rows are told apart by key
+    and text together, so rows that repeat a key, or have none, each get their own result.
     """
-    source = docs.select(F.xxhash64(key, text).alias("id"), F.col(key).alias("key"), F.col(text).alias("text"))
+    others = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
+    source = docs.select(F.xxhash64(key, text).alias("__id"), *others, F.col(text).alias("__text"))
+    ids = source.select(F.col("__id").alias("id"), F.col("__text").alias("text"))
     scanned = {"n_words": T.LongType(), "text_a": T.LongType(), "text_b": T.LongType(), "anchors": T.ArrayType(T.LongType())}
-    scanned = materialize(add_columns(source.select("id", "text"), ["text"], scanned, lambda: _scan(window)).drop("text").where("anchors IS NOT NULL"))
+    scanned = materialize(add_columns(ids, ["text"], scanned, lambda: _scan(window)).drop("text").where("anchors IS NOT NULL"))
 
     same = ["n_words", "text_a", "text_b"]
     texts = scanned.groupBy(same).agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
@@ -133,14 +149,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     again = marks.groupBy("anchor").count().where("count > 1").select("anchor")
     again = marks.join(again, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("again"))
 
-    packed = source.select("id", "key", _pack(F.col("text")).alias("packed"))
+    packed = ids.select("id", _pack(F.col("text")).alias("packed"))
     hashes = {"starts": T.ArrayType(T.IntegerType()), "hashes": T.ArrayType(T.LongType())}
-    found = materialize(add_columns(packed.drop("key").join(again, "id"), ["packed", "again"], hashes, lambda: _windows(window)).select("id", "starts", "hashes"))
+    found = materialize(add_columns(packed.join(again, "id"), ["packed", "again"], hashes, lambda: _windows(window)).select("id", "starts", "hashes"))
     found = found.select("id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("id", "w.starts", "w.hashes")
     repeated = found.groupBy("hashes").count().where("count > 1").select("hashes")
     repeated = found.join(repeated, "hashes").groupBy("id").agg(F.collect_list("starts").alias("starts"))
 
     copied = scanned.join(texts.where("copies > 1"), same).select("id").distinct().withColumn("copied", F.lit(True))
-    out = packed.join(copied.join(repeated, "id", "full"), "id", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
-    results = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept": T.StringType()}
-    return add_columns(out, ["packed", "starts", "copied"], results, lambda: _drop(window)).select(F.col("key").alias(key), *results)
+    marked = copied.join(repeated, "id", "full").select(F.col("id").alias("__id"), F.col("starts").alias("__starts"), F.coalesce("copied", F.lit(False)).alias("__copied"))
+    out = source.select("__id", *others, _pack(F.col("__text")).alias("__packed")).join(marked, "__id", "left").withColumn("__copied", F.coalesce("__copied", F.lit(False)))
+    results = {text: T.StringType(), "n_words": T.LongType(), "n_removed": T.LongType()}
+    out = add_columns(out, ["__packed", "__starts", "__copied"], results, lambda: _drop(window, spacing))
+    return out.select(*[c for c in docs.columns if c in others or c == text], "n_words", "n_removed")
