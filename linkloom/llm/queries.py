@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, captures, licences, mixing, near_dedup, substring_dedup, toxicity
+from linkloom.llm import bpe, captures, licences, mixing, near_dedup, neighbours, substring_dedup, toxicity
 from linkloom.session import run_folder
 from linkloom.tables import read_table
 
@@ -93,3 +93,8 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document names or quotes, and the licence sentences found in it."""
     return licences.add_licences(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
