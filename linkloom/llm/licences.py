@@ -70,8 +70,9 @@ RULES = [
 #: Each known sentence holds one of these, so other sentences need no normalising.
 HINT = r"(?i)licen[cs]|permi|redistribution|software|copyright|endorse"
 
-#: Sentences end at a stop before white space, at an empty line, or where a line begins with a capitalised word.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=[\s/*#-]*(?:\d+\. *)?\p{Lu}\p{Ll})"
+#: Sentences end at a stop or an introducing colon before white space (but not within "v. 2.0"), at an
+#: empty line, or where a line begins with a capitalised word.
+SENTENCE_END = r"(?<=[.!?;]|conditions:|are met:)\s++(?!\d)|\n\s*\n|\n(?=[\s/*#-]*(?:\d+\. *)?\p{Lu}\p{Ll})"
 
 
 def normalised(sentence: str) -> str:

@@ -6,9 +6,9 @@ let a source drift from its target, so documents are paired: random amounts of
 *size* move between the two fractional copies until one of them is whole, which
 keeps both each document's expected copies and the source's total. Pairing runs
 in small groups of documents; the one document that a group leaves fractional goes
-on to the next level, until each source has a single one left to round. Documents
-of that last group are then swapped in or out to make up for the rounding, so a
-source's mix misses its target by little even if that document is long.
+on to the next level with a few others, until each source has a single group.
+There the last document is rounded, and others are swapped in or out to make up for
+it, so a source's mix misses its target by little even if that document is long.
 
 All random numbers come from document hashes, and groups from counts and hashes,
 so reruns agree whatever the partitioning.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from linkloom.llm.columns import sorted_groups
 from linkloom.session import materialize
 
-#: Documents per group, on average, at each level of the tree.
-GROUP = 64
+#: Documents per group, on average, at each level of the tree, and how many of all sizes each leaves open.
+GROUP, OPEN = 128, 4
 
 
 def word_count(text: Column) -> Column:
@@ -59,12 +59,18 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], share: float = 1.0, mo
 def round_pairs(rows: list[tuple], last: bool) -> list[tuple[float, bool]]:
     """Copies of each (part, size, random) and whether they are settled; larger documents meet first.
 
-    ``part`` is the fractional number of copies, 0 to 1. At most one row stays
-    unsettled; with ``last`` it is rounded too, and others make up for it.
+    ``part`` is the fractional number of copies, 0 to 1. ``OPEN`` rows of all sizes and
+    at most one more stay unsettled; with ``last`` all are settled, and rows make up for the last rounding.
     """
     out: list = [(0.0, True)] * len(rows)
     held = None  # index, part
-    for i in sorted(range(len(rows)), key=lambda i: (-rows[i][1], rows[i][2])):
+    order = sorted(range(len(rows)), key=lambda i: (-rows[i][1], rows[i][2]))
+    if not last:
+        fractional = [i for i in order if 0 < rows[i][0] < 1]
+        for i in fractional[:: -max(1, len(fractional) // OPEN)][:OPEN]:
+            out[i] = (rows[i][0], False)
+            order.remove(i)
+    for i in order:
         part, size, chance = rows[i]
         if part <= 0 or part >= 1 or held is None:
             if 0 < part < 1:
@@ -89,20 +95,20 @@ def round_pairs(rows: list[tuple], last: bool) -> list[tuple[float, bool]]:
         i, part = held
         out[i] = (float(part >= 0.5), True)
         off = (out[i][0] - part) * rows[i][1]  # what rounding added to the source
-        for k in sorted(range(len(rows)), key=lambda k: (-rows[k][1], rows[k][2])):
+        for k in order:
             change = rows[k][1] * (1 - 2 * out[k][0])
             if k != i and 0 < rows[k][0] < 1 and abs(off + change) < abs(off):
                 out[k], off = (1 - out[k][0], True), off + change
     return out
 
 
-def _settle(df: DataFrame, last: bool) -> DataFrame:
+def _settle(df: DataFrame) -> DataFrame:
     """One level of pairing within each (source, group)."""
     names = df.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sorted_groups(batches, ["source_no", "group"]):
-            part, settled = zip(*round_pairs(list(zip(*(rows[c].to_pylist() for c in ("part", "size", "chance")), strict=True)), last), strict=True)
+            part, settled = zip(*round_pairs(list(zip(*(rows[c].to_pylist() for c in ("part", "size", "chance")), strict=True)), rows["last"][0].as_py()), strict=True)
             new = {"part": pa.array(part, pa.float64()), "settled": pa.array(settled, pa.bool_())}
             yield from pa.table({c: new.get(c, rows[c]) for c in names}).combine_chunks().to_batches()
 
@@ -133,18 +139,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, most: f
             F.lit(False).alias("settled"),
         )
     )
-    groups = plan.agg(F.max("documents")).first()[0] or 0
-    done, level = [], 0
+    most_documents = plan.agg(F.max("documents")).first()[0] or 0
+    done, group = [], float(GROUP)  # documents that one group of this level stands for
     while True:
-        level += 1
-        groups = -(-groups // GROUP)
-        size = F.ceil(F.col("documents") / F.lit(float(GROUP) ** level))
-        dealt = rows.withColumn("group", F.pmod(F.xxhash64("key", F.lit(seed + level)), F.greatest(size, F.lit(1))))
-        rows = materialize(_settle(dealt, last=groups <= 1).drop("group"))
+        groups = F.ceil(F.col("documents") / group)
+        dealt = rows.withColumn("group", F.pmod(F.xxhash64("key", F.lit(seed), F.lit(group)), F.greatest(groups, F.lit(1)))).withColumn("last", groups <= 1)
+        rows = materialize(_settle(dealt).drop("group", "last"))
         done.append(rows.where("settled"))
         rows = rows.where("not settled")
-        if groups <= 1:
+        if most_documents <= group:
             break
+        group *= GROUP / (OPEN + 1)
     out = done[0]
     for more in done[1:]:
         out = out.union(more)

@@ -56,7 +56,7 @@ def word_hashes(texts: list[str | None], lower: bool = False) -> tuple[np.ndarra
 def runs(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive words."""
     n = len(words) - width + 1
-    if n <= 0:
+    if n <= 0 or width < 1:
         return np.zeros(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for i in range(width):
