@@ -17,8 +17,6 @@ from linkloom.session import materialize
 
 # Row limit under which a lookup or dimension side is broadcast explicitly.
 BROADCAST_MAX_ROWS = 1_000_000
-# Largest pattern list turned into one ordered CASE expression.
-MAX_PATTERNS = 5_000
 
 ENRICH_COLUMNS = ["country", "category", "is_ad_based"]
 
@@ -61,43 +59,15 @@ def ad_flag(df: DataFrame, ad_domains: DataFrame, domain: str = "registered_doma
     return joined.withColumn("is_ad_based", F.col("_ad").isNotNull()).drop("_ad")
 
 
-def pattern_category_expr(patterns, domain: Column) -> Column:
-    """Ordered CASE expression: category of the first pattern (by priority) contained in ``domain``.
+def pattern_category(domains: DataFrame, patterns: DataFrame, domain: str = "registered_domain", into: str = "category") -> DataFrame:
+    """Add ``into``: the category of the first pattern, in file order, that is a substring of ``domain``.
 
-    ``patterns`` is the pattern DataFrame or its ``(priority, pattern, category)``
-    rows. The pattern file is configuration of bounded size; turning it into one
-    expression keeps the match inside generated code with no join.
+    The ordered pattern list, of any length, is one value that is computed once.
     """
-    if isinstance(patterns, DataFrame):
-        rows = [tuple(r) for r in patterns.orderBy("priority").limit(MAX_PATTERNS + 1).collect()]
-    else:
-        rows = sorted(patterns)
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} category patterns; use pattern_category_join")
-    expr = None
-    for _, pattern, category in rows:
-        if pattern is None:
-            continue
-        cond = F.instr(domain, F.lit(pattern)) > 0
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return F.lit(None).cast("string") if expr is None else expr
-
-
-def pattern_category_join(domains: DataFrame, patterns: DataFrame, domain: str = "registered_domain") -> DataFrame:
-    """The same result as ``pattern_category`` for pattern lists of any size.
-
-    Each domain is matched against the broadcast pattern list, then the match of
-    lowest priority wins per domain.
-    """
-    p = F.broadcast(patterns.select("priority", "pattern", "category"))
-    matches = domains.select(domain).join(p, F.instr(F.col(domain), F.col("pattern")) > 0, "inner")
-    best = matches.groupBy(domain).agg(F.min_by("category", "priority").alias("category"))
-    return domains.join(best, domain, "left")
-
-
-def pattern_category(domains: DataFrame, patterns: DataFrame, domain: str = "registered_domain") -> DataFrame:
-    """Add ``category``: the first pattern, in file order, that is a substring of ``domain``."""
-    return domains.withColumn("category", pattern_category_expr(patterns, F.col(domain)))
+    rows = patterns.filter(F.col("pattern").isNotNull()).agg(F.sort_array(F.collect_list(F.struct("priority", "pattern", "category"))))
+    listed = domains.withColumn("_patterns", rows.scalar())
+    first = F.get(F.filter("_patterns", lambda p: F.instr(F.col(domain), p["pattern"]) > 0), F.lit(0))["category"]
+    return listed.withColumn(into, first).drop("_patterns")
 
 
 def rule_category(domains: DataFrame, domain: str = "registered_domain") -> DataFrame:
@@ -114,7 +84,8 @@ def domain_category(domains: DataFrame, directory: DataFrame, patterns, domain:
     """Add ``category`` and ``source``: the directory answer, else the first pattern, else the fixed rules."""
     answers = directory_answers(directory)
     joined = domains.join(answers, domains[domain] == answers["domain"], "left").drop(answers["domain"])
-    pattern = pattern_category_expr(patterns, F.col(domain))
+    joined = pattern_category(joined, patterns, domain, "_pattern_category")
+    pattern = F.col("_pattern_category")
     rule = urls.rule_category(F.col(domain))
     return joined.select(
         *domains.columns,
@@ -175,7 +146,7 @@ def label_registered_domains(
     """Country, category and ad flag of each registered domain in ``domains`` (one column)."""
     d = domains.select(domain).filter(F.col(domain).isNotNull()).distinct()
     with_country = domain_country(d, lookups.dns_answers, lookups.ip_blocks, domain).drop("ip")
-    with_category = domain_category(with_country, lookups.company_directory, lookups.pattern_rows, domain)
+    with_category = domain_category(with_country, lookups.company_directory, lookups.category_patterns, domain)
     return ad_flag(with_category.drop("source"), lookups.ad_domains, domain)
 
 

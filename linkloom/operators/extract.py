@@ -132,7 +132,6 @@ def warc_external_links(anchors: DataFrame, suffix: SuffixRules) -> DataFrame:
     kept = with_source.filter(
         (F.col("target_domain") != "")
         & (F.col("target_domain") != F.coalesce(F.col("source_domain"), F.lit("")))
-        & ~urls.has_unbalanced_brackets(F.col("target_url"))
     )
     return kept.select(
         "file", "record_seq", "anchor_pos", "source_url", "target_url", "source_domain", "target_domain"

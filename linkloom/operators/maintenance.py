@@ -81,3 +81,27 @@ def checked_links(links: DataFrame, registry: DataFrame) -> DataFrame:
 def merge_registry(registry: DataFrame, profiles: DataFrame) -> DataFrame:
     """Upsert fresh profiles into the registry by domain; profile values win, NULLs included."""
     return upsert(registry.select(*PROFILE_COLUMNS), profiles.select(*PROFILE_COLUMNS), ["domain"], PROFILE_COLUMNS)
+
+
+def with_registry_keys(merged: DataFrame, registry: DataFrame) -> DataFrame:
+    """``merged`` profiles with the registry's other columns, in its column order.
+
+    Known domains keep their ``site_id`` and ``created_at``; new ones get ids above the
+    largest and the current time. ``updated_at`` is the current time where the profile changed.
+    """
+    others = [c for c in registry.columns if c not in PROFILE_COLUMNS]
+    if not others:
+        return merged.select(*registry.columns)
+    old = registry.select("domain", *others, F.struct(*PROFILE_COLUMNS).alias("_old"))
+    now = F.current_timestamp()
+    values = {c: F.col(c) for c in others}
+    if "site_id" in others:
+        next_id = registry.agg(F.coalesce(F.max("site_id"), F.lit(0)) + 1).scalar()
+        values["site_id"] = F.coalesce("site_id", next_id + F.monotonically_increasing_id())
+    if "created_at" in others:
+        values["created_at"] = F.coalesce("created_at", now.cast(registry.schema["created_at"].dataType))
+    if "updated_at" in others:
+        same = F.col("_old").eqNullSafe(F.struct(*PROFILE_COLUMNS))
+        values["updated_at"] = F.when(same, F.col("updated_at")).otherwise(now.cast(registry.schema["updated_at"].dataType))
+    joined = merged.join(old, "domain", "left")
+    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in registry.columns])

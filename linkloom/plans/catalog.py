@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import urls
 from linkloom.operators import enrich, extract, maintenance, metrics
 from linkloom.plans import jobs
-from linkloom.session import run_folder, spread
+from linkloom.session import run_folder
 from linkloom.sinks import files as sinks
 from linkloom.sinks import report as reports
 from linkloom.sources import lookups as lookup_files
@@ -24,7 +24,7 @@ from linkloom.tables import Lookups, read_table, suffix_from_tables
 
 
 def _links(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "stored_links"))
+    return read_table(spark, root, "stored_links")
 
 
 # ---------------------------------------------------------------- URL features
@@ -159,7 +159,7 @@ def ad_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pattern_category(spark: SparkSession, root: str) -> DataFrame:
-    patterns = Lookups.from_tables(spark, root).pattern_rows
+    patterns = Lookups.from_tables(spark, root).category_patterns
     return enrich.pattern_category(_target_registered(spark, root), patterns)
 
 
@@ -169,7 +169,7 @@ def rule_category(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_category(spark: SparkSession, root: str) -> DataFrame:
     lk = Lookups.from_tables(spark, root)
-    return enrich.domain_category(_target_registered(spark, root), lk.company_directory, lk.pattern_rows)
+    return enrich.domain_category(_target_registered(spark, root), lk.company_directory, lk.category_patterns)
 
 
 def domain_country(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +319,6 @@ def links_parquet(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "links_parquet")
     rows = featured_enriched_links(spark, root, "strict").drop("created_at")
     sinks.write_links_parquet(rows, out)
-    sinks.write_links_parquet(rows, out)
     return spark.read.parquet(out).select(
         "link_id", "source_domain", "target_domain", "source_url", "target_url", "crawl_date",
         "is_homepage", "subsection", "country", "category", "is_ad_based",
@@ -386,12 +385,12 @@ def _metrics_table(spark: SparkSession, root: str) -> str:
 
 
 def upsert_domain_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.upsert_domain_metrics(read_table(spark, root, "domain_metrics"), _links(spark, root))
+    """The metrics table after the fresh counts were merged in and written."""
+    return domain_metrics_refresh_job(spark, root)
 
 
 def domain_metrics_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     path = _metrics_table(spark, root)
-    jobs.refresh_domain_metrics(spark, _links(spark, root), path)
     return jobs.refresh_domain_metrics(spark, _links(spark, root), path)
 
 
@@ -416,7 +415,6 @@ def site_registry_refresh(spark: SparkSession, root: str) -> DataFrame:
     read_table(spark, root, "site_registry").write.parquet(path)
     links = _links(spark, root)
     lk = Lookups.from_tables(spark, root)
-    jobs.refresh_site_registry(spark, links, lk, path)
     return jobs.refresh_site_registry(spark, links, lk, path).select(*maintenance.PROFILE_COLUMNS)
 
 

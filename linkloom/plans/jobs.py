@@ -190,7 +190,7 @@ def segment_metrics_job(
     result.write.mode("overwrite").parquet(f"{out}/segment_metrics")
     saved = spark.read.parquet(f"{out}/segment_metrics")
     log = saved.select(
-        F.lit("segment_metrics").alias("metric_name"),
+        F.lit("crawl_metrics").alias("metric_name"),
         F.to_json(F.struct(*[F.col(c) for c in saved.columns]), {"ignoreNullFields": "false"}).alias("metric_value"),
         F.current_timestamp().alias("created_at"),
     )
@@ -272,11 +272,14 @@ def checked_links_load(spark: SparkSession, links: DataFrame, registry: DataFram
 
 
 def refresh_site_registry(spark: SparkSession, links: DataFrame, lookups: Lookups, registry_path: str) -> DataFrame:
-    """Upsert per-label profiles of the enriched, strictly featured links into the registry at ``registry_path``."""
+    """Upsert per-label profiles of the enriched, strictly featured links into the registry at ``registry_path``.
+
+    Other columns of the registry (ids and times) stay with their domain.
+    """
     registry = spark.read.parquet(registry_path)
     featured = extract.link_features(enrich.enrich_links(links, enrich.domain_dimension(links, lookups)), "strict")
     merged = maintenance.merge_registry(registry, metrics.domain_profile(featured))
-    sinks.replace_table(merged, spark, registry_path)
+    sinks.replace_table(maintenance.with_registry_keys(merged, registry), spark, registry_path)
     return spark.read.parquet(registry_path)
 
 

@@ -18,7 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
@@ -26,7 +25,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "linkloom", conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and dynamic partition overwrite."""
+    """A session with adaptive execution and UTC time."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -67,15 +66,3 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df):
-    """Spread ``df`` round-robin over the cluster's cores when its scan yields fewer partitions.
-
-    CPU-heavy per-row work (JSON parsing, URL expressions, HTML tokenizing) then
-    runs on every core even when the input is a single file split. Large inputs,
-    which already have at least as many splits as cores, are left untouched, so
-    this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -126,13 +126,13 @@ def replace_table(df: DataFrame, spark: SparkSession, path: str, partition_cols:
     ``df`` is first written to a staging folder; the target is then overwritten
     from that copy, so a failure while computing leaves the old table intact and
     ``df`` may safely be derived from the table it replaces. With
-    ``partition_cols`` and dynamic partition overwrite only the partitions present
-    in ``df`` are replaced.
+    ``partition_cols`` only the partitions present in ``df`` are replaced, whatever
+    the session's overwrite mode is.
     """
     staged, folder = stage(df, spark, "replace")
     writer = staged.write.mode("overwrite")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
     writer.parquet(path)
     _remove(spark, folder)
 

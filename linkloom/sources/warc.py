@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.session import spread
 
 # The executor-side functions below travel with the task, so Python workers need
 # no installed copy of this package.
@@ -67,8 +66,9 @@ def is_html_response(rec_type: Column, content_type: Column) -> Column:
 
 def utf8_ignoring_errors(body: Column) -> Column:
     """Decode bytes as UTF-8, dropping invalid byte sequences rather than replacing them."""
-    text = body.cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(F.make_valid_utf8(text), "\\x{FFFD}", ""))
+    text, genuine = body.cast("string"), F.lit("\x01genuine replacement character\x01")
+    mended = F.make_valid_utf8(F.replace(text, F.lit("\ufffd"), genuine))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.replace(mended, F.lit("\ufffd"), F.lit("")), genuine, F.lit("\ufffd")))
 
 
 def html_responses(records: DataFrame) -> DataFrame:
@@ -97,6 +97,10 @@ class _AnchorCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str] = []
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if IE]>`` are comments, known or not."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag != "a":
             return
@@ -115,11 +119,7 @@ def anchors_of(html: str | None) -> list[str]:
     if not html:
         return []
     parser = _AnchorCollector()
-    try:
-        parser.feed(html)
-    except Exception:
-        # A malformed tail leaves the anchors found so far.
-        pass
+    parser.feed(html)
     return parser.hrefs
 
 
@@ -146,7 +146,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def html_anchors(responses: DataFrame) -> DataFrame:
     """One row per ``<a>`` start tag with an ``href``: ``file, record_seq, source_url, anchor_pos, href``."""
-    chosen = spread(responses.select("file", "record_seq", "target_uri", "html"))
+    chosen = responses.select("file", "record_seq", "target_uri", "html")
     return chosen.mapInPandas(_anchor_batches, ANCHOR_SCHEMA)
 
 
@@ -354,10 +354,9 @@ def read_warc_files(
     """
     if isinstance(paths, DataFrame):
         frame = paths.select("path")
-        n = None
+        n = frame.count()
     else:
         frame = spark.createDataFrame([(p,) for p in paths], "path string")
-        n = max(1, len(paths))
-    if n is not None:
-        frame = frame.repartition(n)
+        n = len(paths)
+    frame = frame.repartition(max(1, n))
     return frame.mapInPandas(_scan_files(html_only, max_bytes, names or {}), WARC_SCHEMA)

@@ -21,17 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.labels import SuffixRules
-from linkloom.session import spread
 
 ENVELOPE = "$.Envelope"
 PAYLOAD = "$.Envelope['Payload-Metadata']"
 RESPONSE = "$.Envelope['Payload-Metadata']['HTTP-Response-Metadata']"
 HTML_META = "$.Envelope['Payload-Metadata']['HTTP-Response-Metadata']['HTML-Metadata']"
 LINKS = "$.Envelope['Payload-Metadata']['HTTP-Response-Metadata']['HTML-Metadata'].Links"
-HEADER = "$.Envelope['WARC-Header-Metadata']"
 TARGET_URI = "$.Envelope['WARC-Header-Metadata']['WARC-Target-URI']"
 
-_JSON_SCALAR = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|\".*\")\s*$"
+# Put behind a line to see that nothing but one value stands before it.
+_LINE_END = "end of the line"
 
 
 def read_wat_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -39,10 +38,15 @@ def read_wat_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return number_lines(scan_lines(spark.read, paths))
 
 
+def listed_path(file: Column) -> Column:
+    """The path that a listing gives a landed file: from ``crawl-data/`` on, or all of it where that is absent."""
+    return F.regexp_replace(file, r"^.*/(?=crawl-data/)", "")
+
+
 def scan_lines(reader, paths) -> DataFrame:
     """Text lines with the columns ``number_lines`` needs: ``file, _block, _id, line``."""
     return reader.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
+        listed_path(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
@@ -80,33 +84,34 @@ def _absent_or_object(v: Column) -> Column:
     return v.isNull() | is_variant_object(v)
 
 
-def line_status(line: Column, parsed: Column) -> Column:
-    """Status of one line given its ``try_parse_json`` result."""
-    t = F.trim(line)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    complete = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(line.rlike(_JSON_SCALAR))
-    )
+def line_status(line: Column, parsed: Column, complete: Column) -> Column:
+    """Status of one line given its value and whether it is one complete JSON value."""
     return (
         F.when(line.rlike(r"^\s*$"), F.lit("blank"))
-        .when(parsed.isNull() | ~complete, F.lit("not_json"))
+        .when(~F.coalesce(complete, F.lit(False)), F.lit("not_json"))
         .when(~is_variant_object(parsed), F.lit("not_object"))
         .otherwise(F.lit("object"))
     )
 
 
 def _parsed(wat_lines: DataFrame) -> DataFrame:
+    """Lines with their JSON value ``v`` and ``status``.
+
+    A line is parsed as the first of two array elements; only if it is exactly one
+    JSON value does the mark put after it come second and last.
+    """
     # A key repeated in one object keeps its last value, as JSON readers commonly do.
     wat_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return wat_lines.select("file", "line_no", "line", F.try_parse_json(F.col("line")).alias("v"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(f',"{_LINE_END}"]')))
+    p = wat_lines.select("file", "line_no", "line", F.try_variant_get(both, "$", "array<variant>").alias("_both"))
+    complete = (F.size("_both") == 2) & (F.try_variant_get(F.get("_both", F.lit(1)), "$", "string") == _LINE_END)
+    v = F.get("_both", F.lit(0))
+    return p.select("file", "line_no", "line", v.alias("v"), line_status(F.col("line"), v, complete).alias("status"))
 
 
 def wat_scan(wat_lines: DataFrame) -> DataFrame:
     """One row per line: ``file, line_no, status, target_uri`` (target URI of objects only)."""
-    p = _parsed(wat_lines).withColumn("status", line_status(F.col("line"), F.col("v")))
+    p = _parsed(wat_lines)
     uri = F.try_variant_get(F.col("v"), TARGET_URI, "variant")
     target = F.when(
         (F.col("status") == "object") & (_variant_type(uri) == "STRING"),
@@ -123,10 +128,9 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     ``no_uri`` (skipped silently), ``domain_error`` or ``ok``, and ``links`` is the
     ``Links`` array (NULL when absent) for ``ok`` records.
     """
-    p = _parsed(spread(wat_lines)).withColumn("status", line_status(F.col("line"), F.col("v")))
+    p = _parsed(wat_lines)
     v = F.col("v")
     env = F.try_variant_get(v, ENVELOPE, "variant")
-    header = F.try_variant_get(v, HEADER, "variant")
     payload = F.try_variant_get(v, PAYLOAD, "variant")
     response = F.try_variant_get(v, RESPONSE, "variant")
     html = F.try_variant_get(v, HTML_META, "variant")
@@ -134,7 +138,6 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     links = F.try_variant_get(v, LINKS, "variant")
     structure_ok = (
         _absent_or_object(env)
-        & _absent_or_object(header)
         & _absent_or_object(payload)
         & _absent_or_object(response)
         & _absent_or_object(html)
@@ -146,15 +149,9 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
         "status",
         F.when(F.col("status") == "object", structure_ok).alias("_structure_ok"),
         F.when(F.col("status") == "object", uri_text).alias("source_url"),
-        F.when(F.col("status") == "object", uri).alias("_uri"),
         F.when(F.col("status") == "object", links).alias("_links"),
     )
-    # A URI that is present and truthy but not a string cannot be labelled.
-    bad_uri = F.col("_uri").isNotNull() & F.col("source_url").isNull() & (
-        ~_variant_type(F.col("_uri")).isin("VOID", "BOOLEAN", "BIGINT", "DOUBLE", "DECIMAL")
-        | F.variant_get(F.col("_uri"), "$", "string").isin("true", "1")
-    )
-    has_uri = (F.col("source_url").isNotNull() & (F.col("source_url") != "")) | bad_uri
+    has_uri = F.coalesce(F.col("source_url"), F.lit("")) != ""
     labelled = suffix.add_url_labels(
         staged.withColumn("_label_url", F.when(F.col("_structure_ok") & has_uri, F.col("source_url"))),
         "_label_url",
@@ -168,7 +165,7 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
         .when(~F.col("_structure_ok"), F.lit("other_error"))
         .when(~has_uri, F.lit("no_uri"))
         .when(F.coalesce(F.col("_src_label"), F.lit("")) == "", F.lit("domain_error"))
-        .when(F.col("_links").isNotNull() & links_array.isNull(), F.lit("other_error"))
+        .when(_variant_type(F.col("_links")) == "VOID", F.lit("other_error"))
         .otherwise(F.lit("ok"))
     )
     return labelled.select(

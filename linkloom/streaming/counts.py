@@ -70,7 +70,7 @@ def keep_counts_current(
     landing: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     schema: T.StructType = LINKS_SCHEMA,
 ) -> None:
     """Stream the Parquet link files under ``landing`` into the daily counts table, then stop.
@@ -79,12 +79,10 @@ def keep_counts_current(
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    links = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    links = reader.parquet(landing)
     query = (
         running_counts(links)
         .writeStream.outputMode("update")

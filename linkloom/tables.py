@@ -38,7 +38,6 @@ class Lookups:
     dns_answers: DataFrame
     ip_blocks: DataFrame
     _suffix: SuffixRules | None = field(default=None, repr=False)
-    _pattern_rows: list | None = field(default=None, repr=False)
 
     @property
     def suffix(self) -> SuffixRules:
@@ -46,13 +45,6 @@ class Lookups:
             self._suffix = SuffixRules(self.suffix_rules)
         return self._suffix
 
-    @property
-    def pattern_rows(self) -> list:
-        """The category patterns in priority order, as ``(priority, pattern, category)`` rows."""
-        if self._pattern_rows is None:
-            self._pattern_rows = [tuple(r) for r in self.category_patterns.orderBy("priority").collect()]
-        return self._pattern_rows
-
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str) -> "Lookups":
         """Lookups of a tables folder, prepared once per Spark context and folder."""

@@ -45,8 +45,13 @@ def test_category_sources_and_priority(spark):
         "plain.de": (None, None),
         "dir.com": ("Travel", "directory"),
     }
-    joined = {r["registered_domain"]: r["category"] for r in enrich.pattern_category_join(domains, patterns).collect()}
-    assert joined == {r["registered_domain"]: r["category"] for r in enrich.pattern_category(domains, patterns).collect()}
+
+
+def test_pattern_lists_of_any_length(spark):
+    domains = spark.createDataFrame([("x-word5999-word17.com",), ("none.com",), (None,)], "registered_domain string")
+    patterns = spark.range(6000).selectExpr("cast(id AS int) AS priority", "concat('word', id) AS pattern", "concat('c', id) AS category")
+    got = {r["registered_domain"]: r["category"] for r in enrich.pattern_category(domains, patterns).collect()}
+    assert got == {"x-word5999-word17.com": "c1", "none.com": None, None: None}
 
 
 def test_ad_flag_is_exact(spark):

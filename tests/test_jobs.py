@@ -7,7 +7,7 @@ import json
 import pytest
 
 from linkloom.operators import metrics
-from linkloom.plans import jobs
+from linkloom.plans import catalog, jobs
 from linkloom.sinks import files as sinks
 from linkloom.tables import Lookups, read_table
 
@@ -75,3 +75,22 @@ def test_report_over_an_empty_range(spark, small, scratch):
     assert "- Total unique domains: 0" in text and "- Homepage ratio: 0.00%" in text
     assert "Top Categories:" not in text and "Geographic Distribution:" not in text
     assert not any(t.startswith("Ad-based") for t in text)
+
+
+def test_refresh_of_late_dates_keeps_the_others(spark, sf001):
+    """Only the dates touched since are rewritten; the session overwrites whole tables by default."""
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+    before = read_table(spark, sf001, "domain_metrics").select("crawl_date").distinct().count()
+    assert catalog.late_dates_refresh(spark, sf001).select("crawl_date").distinct().count() >= before
+
+
+def test_registry_keeps_ids_and_times(spark, sf001, scratch):
+    old = read_table(spark, sf001, "site_registry")
+    old.write.parquet(f"{scratch}/registry")
+    lookups = Lookups.from_tables(spark, sf001)
+    links = read_table(spark, sf001, "stored_links").limit(500)
+    first = {r["domain"]: r for r in jobs.refresh_site_registry(spark, links, lookups, f"{scratch}/registry").collect()}
+    again = {r["domain"]: r for r in jobs.refresh_site_registry(spark, links, lookups, f"{scratch}/registry").collect()}
+    assert first == again and len({r["site_id"] for r in first.values()}) == len(first)
+    for r in old.collect():
+        assert (first[r["domain"]]["site_id"], first[r["domain"]]["created_at"]) == (r["site_id"], r["created_at"])

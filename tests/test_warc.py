@@ -5,7 +5,10 @@ from __future__ import annotations
 import gzip
 import os
 
+from linkloom.operators import extract
+from linkloom.operators.labels import SuffixRules
 from linkloom.sources import warc
+from tests.test_labels import RULE_LINES, rules_frame
 
 # Made-up HTML for the test: anchors in comments and scripts, odd quoting, entities.
 HTML = """<html><head><script>var s = '<a href="http://script.com">';</script>
@@ -35,20 +38,35 @@ def test_anchor_tokenizer_cases():
     ]
 
 
+def test_anchors_after_unknown_sections():
+    html = '<a href="a"><![foo]><a href="b"><![if IE]><a href="c"><![endif]><a href="d"><![CDATA[<a href="e">]]>'
+    assert warc.anchors_of(html)[:4] == ["a", "b", "c", "d"]
+
+
+def test_external_links_need_only_two_labels(spark):
+    """A link whose host has a stray bracket is kept, as long as it has a label of its own."""
+    anchors = spark.createDataFrame(
+        [("f", 0, 0, "https://site.com/", "http://[bad/x"), ("f", 0, 1, "https://site.com/", "https://other.org/"), ("f", 0, 2, "https://site.com/", "https://www.site.com/")],
+        "file string, record_seq long, anchor_pos int, source_url string, href string",
+    )
+    kept = extract.warc_external_links(anchors, SuffixRules(rules_frame(spark, RULE_LINES))).collect()
+    assert sorted(r["target_url"] for r in kept) == ["http://[bad/x", "https://other.org/"]
+
+
 def test_html_responses_filter_and_decode(spark):
     rows = [
         ("f", 0, "response", "https://a.com/", "text/html; charset=utf-8", b"<a href='x'>ok</a>"),
         ("f", 1, "response", "https://a.com/", "TEXT/HTML", b"<a href='x'>"),
         ("f", 2, "response", "https://a.com/", None, b"<a href='x'>"),
         ("f", 3, "revisit", "https://a.com/", "text/html", b""),
-        ("f", 4, "response", "https://a.com/", "text/html", b"caf\xc3\xa9 \xff\xfe bad"),
+        ("f", 4, "response", "https://a.com/", "text/html", b"caf\xc3\xa9 \xff\xfe bad \xef\xbf\xbd"),
         ("f", 5, "response", "https://a.com/", "application/pdf", b"%PDF"),
     ]
     df = spark.createDataFrame(rows, "file string, record_seq long, rec_type string, target_uri string, content_type string, body binary")
     df = df.withColumn("warc_date", df.record_seq.cast("timestamp"))
     got = {r["record_seq"]: r["html"] for r in warc.html_responses(df).collect()}
     assert set(got) == {0, 4}
-    assert got[4] == "café  bad"
+    assert got[4] == "café  bad \ufffd"
     anchors = warc.html_anchors(warc.html_responses(df)).collect()
     assert [(a["record_seq"], a["anchor_pos"], a["href"]) for a in anchors] == [(0, 0, "x")]
 

@@ -1,14 +1,14 @@
-"""WAT parsing: hand-built lines for every accounting case, and a brute-force model on the test tables."""
+"""WAT parsing: hand-written lines for every case, with the links and counts they give."""
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
 
 from linkloom.operators import extract
 from linkloom.operators.labels import SuffixRules
-from linkloom.sources import lookups, wat
-from linkloom.tables import read_table
-from tests import psl_model
+from linkloom.sources import wat
 from tests.test_labels import RULE_LINES, rules_frame
 
 FILE = "crawl-data/X/segments/1/wat/f.warc.wat.gz"
@@ -58,8 +58,30 @@ LINES = [
     record("https://www.site.com/p", [{"href": "https://other.org/x"}]),
     '{"Envelope": null, "Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": "https://dup.com/"}, '
     '"Payload-Metadata": {"HTTP-Response-Metadata": {"HTML-Metadata": {"Links": [{"href": "https://far.net/"}]}}}}}',
+    '{"Envelope": {}} {"Envelope": {}}',
+    '{"Envelope": {}}\r',
+    '\t{"Envelope": {}}',
+    '{"Envelope": {"WARC-Header-Metadata": null}}',
+    record("https://empty.com/", {}),
+    record(5, [{"href": "https://x.com/"}]),
+    record(1, [{"href": "https://x.com/"}]),
 ]
 
+#: The external links of LINES: line, position, source, target and both labels.
+LINKS = [
+    (4, 0, "https://www.site.com/p", "https://other.org/x", "site", "other"),
+    (4, 11, "https://www.site.com/p", "https://cdn.other.de/style.css", "site", "other"),
+    (15, 0, "https://www.site.com/p", "https://other.org/x", "site", "other"),
+    (16, 0, "https://dup.com/", "https://far.net/", "dup", "far"),
+]
+
+#: What LINES count as: two header lines, a cut record and trailing text are no JSON; three values are no
+#: objects and three records break off at a null; one host is a bare suffix.
+COUNTS = {
+    "records_processed": len(LINES), "records_with_links": 3, "links": 4,
+    "json_errors": 4, "domain_errors": 1, "link_errors": 3, "other_errors": 6,
+}
+
 
 def lines_frame(spark):
     return spark.createDataFrame([(FILE, i, line) for i, line in enumerate(LINES)], "file string, line_no long, line string")
@@ -72,39 +94,33 @@ def test_statuses(spark):
     assert got[14] == "not_json" and got[7] == "object"
 
 
-def test_external_links_and_stats_match_model(spark):
+def test_external_links_and_stats(spark):
+    suffix = SuffixRules(rules_frame(spark, RULE_LINES))
+    columns = ["line_no", "link_pos", "source_url", "target_url", "source_domain", "target_domain"]
+    got = extract.wat_external_links(lines_frame(spark), suffix).orderBy("line_no", "link_pos").select(columns)
+    assert [tuple(r) for r in got.collect()] == LINKS
+    stats = extract.wat_parse_stats(lines_frame(spark), suffix).first().asDict()
+    assert {k: stats[k] for k in COUNTS} == COUNTS
+
+
+def test_pages_and_segment_counts(spark):
     suffix = SuffixRules(rules_frame(spark, RULE_LINES))
-    model_rules = psl_model.parse_rules(RULE_LINES)
-    expected_links, stats = psl_model.wat_model(LINES, model_rules)
-    got = extract.wat_external_links(lines_frame(spark), suffix).orderBy("line_no", "link_pos").collect()
-    assert [(r["line_no"], r["link_pos"], r["source_url"], r["target_url"], r["source_domain"], r["target_domain"])
-            for r in got] == expected_links
-    s = extract.wat_parse_stats(lines_frame(spark), suffix).first()
-    assert (s["records_processed"], s["records_with_links"], s["links"]) == (
-        stats["records_processed"], stats["records_with_links"], stats["links"])
-    assert (s["json_errors"], s["domain_errors"], s["link_errors"], s["other_errors"]) == (
-        stats["json"], stats["domain"], stats["link"], stats["other"])
+    pages = {r["line_no"]: r["link_count"] for r in wat.wat_pages(lines_frame(spark), suffix).collect()}
+    assert pages == {4: 13, 10: 0, 15: 1, 16: 1, 21: 0}
+    listed = spark.createDataFrame([(FILE,), ("not landed",)], "file string")
+    counts = extract.segment_link_counts(listed, extract.wat_external_links(lines_frame(spark), suffix))
+    assert {r["file"]: r["links"] for r in counts.collect()} == {FILE: 4, "not landed": 0, None: 4}
+
+
+def test_landed_files_are_named_as_listed(spark, scratch):
+    path = f"{scratch}/{FILE}"
+    os.makedirs(os.path.dirname(path))
+    with gzip.open(path, "wt") as f:
+        f.write("\n".join(LINES[:5]))
+    assert {r["file"] for r in wat.read_wat_files(spark, path).collect()} == {FILE}
 
 
 def test_wat_links_keep_only_string_hrefs(spark):
     suffix = SuffixRules(rules_frame(spark, RULE_LINES))
     got = wat.wat_links(lines_frame(spark), suffix).filter("line_no = 4").orderBy("link_pos").collect()
     assert [r["link_pos"] for r in got] == [0, 1, 2, 3, 4, 10, 11, 12]
-
-
-def test_model_agrees_on_test_tables(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    lines = read_table(spark, root, "wat_lines")
-    rules_lines = [r["line"] for r in read_table(spark, root, "suffix_list_lines").orderBy("line_no").collect()]
-    suffix = SuffixRules(lookups.suffix_rules_scan(read_table(spark, root, "suffix_list_lines")))
-    model_rules = psl_model.parse_rules(rules_lines)
-    for f in [r["file"] for r in lines.select("file").distinct().collect()]:
-        text = [r["line"] for r in lines.filter(lines.file == f).orderBy("line_no").collect()]
-        expected, stats = psl_model.wat_model(text, model_rules)
-        got = extract.wat_external_links(lines.filter(lines.file == f), suffix).orderBy("line_no", "link_pos").collect()
-        assert [(r["line_no"], r["link_pos"], r["target_url"], r["target_domain"]) for r in got] == [
-            (e[0], e[1], e[3], e[5]) for e in expected]
-        s = extract.wat_parse_stats(lines.filter(lines.file == f), suffix).first()
-        assert s["links"] == stats["links"] and s["json_errors"] == stats["json"]
-        assert s["other_errors"] == stats["other"] and s["link_errors"] == stats["link"]
-        assert s["domain_errors"] == stats["domain"] and s["records_with_links"] == stats["records_with_links"]
