@@ -74,16 +74,17 @@ def conversations(messages: DataFrame, key: str = "message_id", text: str = "tex
     parents = matches.groupBy("id").agg(F.max(F.struct("length", "origin"))["origin"].alias("parent"))
 
     # Every message knows an ancestor and how far it is; knowing that one's ancestor doubles the distance.
-    known = materialize(parents.select("id", F.col("parent").alias("above"), F.lit(1).cast("long").alias("depth")))
-    moved = known.count()
-    while moved:
-        further = known.select(F.col("id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"))
-        known = known.join(further, "above", "left").select(
-            "id", F.coalesce("next", "above").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
+    # Messages that have reached the first one stay out of further rounds.
+    known = materialize(parents.select("id", F.col("parent").alias("above"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("open")))
+    while not known.where("open").isEmpty():
+        further = known.select(F.col("id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"), F.col("open").alias("goes_on"))
+        moved = known.where("open").join(further, "above", "left").select(
+            "id",
+            F.coalesce("next", "above").alias("above"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("goes_on", F.lit(False)).alias("open"),
         )
-        known = materialize(known)
-        moved = known.where("moved").count()
-        known = known.drop("moved")
+        known = materialize(known.where("NOT open").union(moved))
     out = parsed.join(known.join(parents, "id"), "id", "left")
     return out.select(
         F.col("id").alias(key), F.coalesce("above", "id").alias("conversation_id"), F.col("parent").alias("parent_id"), F.coalesce("depth", F.lit(0)).alias("depth"), F.col("clean").alias(text)
