@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+
 from linkloom.llm.near_dedup import near_duplicates
 from linkloom.llm.substring_dedup import remove_repeats
 
@@ -82,3 +84,12 @@ def test_odd_rows(spark):
     assert sorted(r.n_removed for r in remove_repeats(df).collect()) == [0, 0, 60, 60, 60]
     assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(df).collect()) == [(0, True), (5, True), (5, True), (7, True), (7, True)]
     assert near_duplicates(df.limit(0)).count() == remove_repeats(df.limit(0)).count() == 0
+
+
+def test_one_row_of_equal_documents_stays_whole(spark):
+    """Ids that repeat or are null must not let a text through twice, or the passages stage cuts it from both."""
+    text, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, text), (5, text), (None, text), (5, other), (None, "alone"), (None, "by itself")]
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.drop_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, df, ""), "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "alone"), (0, "by itself"), (5, text), (5, other)]
