@@ -1,18 +1,23 @@
 """Conversations rebuilt from messages that quote each other.
 
 Each message is cut into what its writer added and what it quotes, by the ``>`` marks
-before its lines. Three kinds of passages are hashed in normalised form: a whole
-message, its own text, and each own line. What a message quotes directly has the
-same three forms, one mark removed, so equal hashes lead from a quote to the
-message that it came from; the longest match decides. Messages then follow their
-links up to the first message, which names the conversation.
+before its lines. Its own text and each own line are hashed in normalised form, alone
+and together with the quotes below them, level by level. What a message quotes
+directly has the same forms, one mark removed, so equal hashes lead from a quote to
+the messages that hold it, even where the quote leaves out the deepest levels. The
+longest match decides, then the one that agrees with more of the deeper quotes, then
+the latest message before the reply. Messages then follow their links up to the first
+message, which names the conversation.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,11 +41,22 @@ def levels(text: str) -> list[tuple[int, str]]:
     return out
 
 
-def passages(lines: list[tuple[int, str]]) -> list[str]:
-    """The whole message, its own text and its own lines, marked so that the three kinds don't mix with each other."""
-    own = [content for depth, content in lines if depth == 0]
-    whole = "\n".join(f"{depth} {content}" for depth, content in lines)
-    return list(dict.fromkeys([f"whole\n{whole}", "own\n" + "\n".join(own), *(f"line\n{content}" for content in own)])) if own else []
+def passages(lines: list[tuple[int, str]]) -> list[dict]:
+    """Hashes of the own text with none, one, ... all of the levels quoted below it, and of each own line with none or one."""
+    by_depth: dict[int, list[str]] = {}
+    for depth, content in lines:
+        by_depth.setdefault(depth, []).append(content)
+    own = by_depth.pop(0, [])
+    below = [f"\n{depth} " + "\n".join(by_depth[depth]) for depth in sorted(by_depth)]
+    out = {}
+    for all_, start, context in [(True, "\n".join(own), below), *((False, line, below[:1]) for line in own)] if own else []:
+        digest, length = blake2b(f"{all_}\n{start}".encode(), digest_size=8), 0
+        for part in ["", *context]:
+            digest.update(part.encode())
+            length += len(part)
+            key = int.from_bytes(digest.digest(), "little", signed=True)
+            out[key] = {"hash": key, "length": len(start), "context": length, "all": all_}
+    return list(out.values())
 
 
 def _parse(texts: list[str | None]) -> tuple:
@@ -48,30 +64,53 @@ def _parse(texts: list[str | None]) -> tuple:
     for text in texts:
         lines = levels(text or "")
         clean.append("\n".join(line for line in (text or "").splitlines() if not MARKS.match(line) and not INTRODUCTION.match(" ".join(line.split()))).strip())
-        said.append(passages(lines))
+        said.append([p["hash"] for p in passages(lines)])
         quoted.append(passages([(depth - 1, content) for depth, content in lines if depth]))
     return clean, said, quoted
 
 
+def quoted_from(messages: DataFrame) -> DataFrame:
+    """(id, parent) for messages (id, said, quoted) that quote an earlier one.
+
+    For each passage the latest message before the quote is looked up. Common passages
+    are held by very many messages, so ids are cut into ranges: a quote looks within
+    its own range first, then takes the last holder in the ranges before.
+    """
+    n = max(2, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    starts = np.unique(messages.agg(F.percentile_approx("id", [i / n for i in range(1, n)], 10_000)).first()[0] or []).astype("int64")
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids, side="right"))
+
+    placed = messages.where("id IS NOT NULL").withColumn("range", range_of("id"))
+    asked = placed.select("id", "range", F.explode("quoted").alias("quote")).select("quote.hash", "range", "id", "quote")
+    said = placed.select(F.explode("said").alias("hash"), "range", "id", F.lit(None).cast(asked.schema["quote"].dataType).alias("quote"))
+    both = said.union(asked).withColumn("holder", F.when(F.col("quote").isNull(), F.col("id")))
+
+    # A message doesn't answer itself: at the same id quotes come before what is said.
+    within = Window.partitionBy("hash", "range").orderBy("id", F.col("quote").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = both.groupBy("hash", "range").agg(F.max("holder").alias("last")).select("hash", "range", F.max("last").over(before).alias("earlier"))
+    found = both.withColumn("near", F.max("holder").over(within)).where("quote IS NOT NULL").join(earlier.where("earlier IS NOT NULL"), ["hash", "range"], "left")
+    found = found.withColumn("origin", F.coalesce("near", "earlier")).where("origin IS NOT NULL")
+    return found.groupBy("id").agg(F.max(F.struct("quote.length", "quote.context", "quote.all", "origin"))["origin"].alias("parent"))
+
+
 def conversations(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """(key, conversation_id, parent_id, depth, text) for every message, its text without quotes.
 
     Keys are longs in order of sending; a message only answers earlier ones. If several
-    messages hold a quoted passage, the earliest is taken. ``conversation_id`` is the
+    messages hold a quoted passage equally well, the latest is taken. ``conversation_id`` is the
     key of the first message, and ``depth`` counts the replies up to it, so sorting by
     depth and key gives reply order. Messages that quote nothing known start a
     conversation. Null texts count as empty; rows without a key are left alone.
     """
-    hashes = {"clean": T.StringType(), "said": T.ArrayType(T.StringType()), "quoted": T.ArrayType(T.StringType())}
+    quote = T.StructType([T.StructField("hash", T.LongType()), T.StructField("length", T.LongType()), T.StructField("context", T.LongType()), T.StructField("all", T.BooleanType())])
+    hashes = {"clean": T.StringType(), "said": T.ArrayType(T.LongType()), "quoted": T.ArrayType(quote)}
     source = messages.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    parsed = add_columns(source, ["text"], hashes, lambda: _parse).drop("text")
-    digests = [F.transform(c, lambda p: F.struct(F.xxhash64(p).alias("hash"), F.length(p).alias("length"))).alias(c) for c in ("said", "quoted")]
-    parsed = materialize(parsed.select("id", "clean", *digests))
-
-    origins = parsed.where("id IS NOT NULL").select("id", F.explode("said.hash").alias("hash")).groupBy("hash").agg(F.min("id").alias("origin"))
-    asked = parsed.where("id IS NOT NULL").select("id", F.explode("quoted").alias("q")).select("id", "q.hash", "q.length")
-    matches = asked.join(origins, "hash").where("origin < id")
-    parents = matches.groupBy("id").agg(F.max(F.struct("length", "origin"))["origin"].alias("parent"))
+    parsed = materialize(add_columns(source, ["text"], hashes, lambda: _parse).drop("text"))
+    parents = materialize(quoted_from(parsed.select("id", "said", "quoted")))
 
     # Every message knows an ancestor and how far it is; knowing that one's ancestor doubles the distance.
     # Messages that have reached the first one stay out of further rounds.

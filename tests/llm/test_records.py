@@ -79,3 +79,19 @@ def test_conversations(spark):
     rows = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()}
     assert {i: (r.conversation_id, r.parent_id, r.depth) for i, r in rows.items() if i} == {1: (1, None, 0), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 1, 1), 5: (5, None, 0), 6: (6, None, 0)}
     assert rows[2].text == "Monday is fine." and rows[3].text == "Good." and rows[6].text == "" and len(rows) == 7
+
+
+def test_equal_texts_in_several_conversations(spark):
+    """Messages are made up for the test; each conversation thanks and answers in the same words."""
+    messages = [
+        (1, "Where is the file?", None),
+        (2, "When do we meet?", None),
+        (3, "> Where is the file?\n\nThanks", 1),
+        (4, "> When do we meet?\n\nThanks", 2),
+        (5, "> > Where is the file?\n> Thanks\n\nWelcome", 3),
+        (6, "> Thanks\n\nAll right", 4),
+        (7, "> > When do we meet?\n> Thanks\n\nWelcome", 4),
+        (8, "> > Thanks\n> Welcome\n\nBye", 7),
+    ]
+    df = spark.createDataFrame([m[:2] for m in messages], "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in quotes.conversations(df).collect()} == {i: parent for i, _, parent in messages}
