@@ -1,9 +1,10 @@
 """Licences named or quoted in documents, recognised sentence by sentence.
 
 A text is cut into sentences; each is normalised (lower case, only letters and
-digits, numbers as ``#``) and looked up among known licence sentences. The
-identifiers found, in order, are matched against rules: a licence applies where its
-rule's identifiers follow each other with no other licence sentence between them.
+digits, numbers as ``#``, a named copyright holder masked) and looked up among known
+licence sentences. The identifiers found, in order, are matched against rules: a
+licence applies where its rule's identifiers follow each other with no other licence
+sentence between them. Each identifier counts for one licence, the longest rule first.
 Everything is one projection of built-in functions, without a join or a shuffle.
 """
 
@@ -31,7 +32,9 @@ SENTENCES = {
     "gpl-name": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3.", "Released under the GNU General Public License v3."],
     "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "lgpl-name": ["Licensed under the GNU Lesser General Public License, version 3.", "This work is licensed under the GNU Lesser General Public License, version 3."],
+    "lgpl-grant": ["This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "agpl-name": ["Licensed under the GNU Affero General Public License, version 3.", "This work is licensed under the GNU Affero General Public License, version 3."],
+    "agpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -55,7 +58,9 @@ RULES = [
     ("GPL-#", "gpl-name"),
     ("GPL-#-or-later", "gpl-grant"),
     ("LGPL-#", "lgpl-name"),
+    ("LGPL-#-or-later", "lgpl-grant"),
     ("AGPL-#", "agpl-name"),
+    ("AGPL-#-or-later", "agpl-grant"),
     ("MPL-#", "mpl-notice"),
     ("Unlicense", "unlicense-grant"),
     ("CC-BY-#", "cc-by"),
@@ -70,43 +75,52 @@ RULES = [
 #: Each known sentence holds one of these, so other sentences need no normalising.
 HINT = r"(?i)licen[cs]|permi|redistribution|software|copyright|endorse"
 
-#: Sentences end at a stop or an introducing colon before white space (but not within "v. 2.0"), at an
-#: empty line, or where a line begins with a capitalised word.
-SENTENCE_END = r"(?<=[.!?;]|conditions:|are met:)\s++(?!\d)|\n\s*\n|\n(?=[\s/*#-]*(?:\d+\. *)?\p{Lu}\p{Ll})"
+#: Sentences end at a stop or an introducing colon before white space, at an empty line, or where a line begins
+#: with a capitalised word. They go on within "v. 2.0", after a holder's "Inc.", at the semicolons of the GNU
+#: notices, and where a line breaks after a word that can't end a sentence.
+SENTENCE_END = (
+    r"(?=\s)(?<=[.!?;]|conditions:|are met:)\s++(?!\d|[/*#\s-]*(?:nor|you can|either)\b)|\n\s*\n"
+    r"|\n(?<!\b(?:the|of|a|an|by|to|in|and|or|GNU|Lesser|Affero|General|Public)[ \t\r]{0,3}\n)(?=[\s/*#-]*(?:\d+\. *)?\p{Lu}\p{Ll})"
+)
+
+#: The holder's name in the clause on endorsement, in normalised form.
+HOLDER = r"^neither the names? of .+ nor the names of (its|any|other|the) contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
 
 def normalised(sentence: str) -> str:
     """The form in which a sentence is looked up; ``normalise`` does the same to a column."""
-    return re.sub(r"\d+( \d+)*", "#", re.sub(r"[^a-z0-9]+", " ", sentence.lower())).strip()
+    words = re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(r"\d+( \d+)*", "#", re.sub(HOLDER, ANY_HOLDER, words))
 
 
 def normalise(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, r"^[\s/*#-]*(?:\d+\.|\(\w\))?\s+", "")), "[^a-z0-9]+", " "))
-    return F.regexp_replace(words, r"\d+( \d+)*", "#")
+    return F.regexp_replace(F.regexp_replace(words, HOLDER, ANY_HOLDER), r"\d+( \d+)*", "#")
 
 
 def add_licences(df: DataFrame, text: str = "text", licences: str = "licences", sentences: str = "licence_sentences") -> DataFrame:
     """``df`` with the distinct licences of each text and the identifiers of its licence sentences, both in order.
 
-    Texts without any, empty and null texts get empty arrays. Longer rules win: the
-    two-clause BSD licence isn't reported where the three-clause one is.
+    Texts without any, empty and null texts get empty arrays. Where rules overlap the
+    longer one wins: a three-clause BSD text isn't a two-clause one too, but another
+    text in the same document may be.
     """
     known = {normalised(s): name for name, forms in SENTENCES.items() for s in forms}
     names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     candidates = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), SENTENCE_END), lambda s: s.rlike(HINT))
-    found = F.transform(candidates, lambda s: F.struct(F.try_element_at(names, normalise(s)).alias("name"), F.regexp_extract(s, r"(?:[vV]|ersion|[A-Za-z]) ?\.? ?(\d+(?:\.\d+)*)", 1).alias("version")))
+    found = F.transform(candidates, lambda s: F.struct(F.try_element_at(names, normalise(s)).alias("name"), F.regexp_extract(s, r"(?:[vV]|ersion|[A-Za-z])\.?[\s/*#]*(\d+(?:\.\d+)*)", 1).alias("version")))
     found = F.filter(found, lambda x: x["name"].isNotNull())
-    rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(f" {rule} ").alias("rule")) for licence, rule in RULES])
-
     out = df.withColumn("__found", found).withColumn(sentences, F.transform("__found", lambda x: x["name"]))
-    line = F.concat(F.lit(" "), F.array_join(sentences, " "), F.lit(" "))
-    out = out.withColumn("__rules", F.filter(rules, lambda r: line.contains(r["rule"])))
 
-    def whole(rule: Column) -> Column:
-        return ~F.exists("__rules", lambda other: other["rule"].contains(F.rtrim(rule["rule"])) & (other["rule"] != rule["rule"]))
+    # Every identifier carries its version, so a match of a rule holds the version that it names.
+    line = F.array_join(F.transform("__found", lambda x: F.concat(x["name"], F.lit("="), x["version"])), " ")
+    longest_first = sorted((rule.split() for _, rule in RULES), key=len, reverse=True)
+    any_rule = r"(?<!\S)(?:" + "|".join(" ".join(rf"{name}=\S*" for name in rule) for rule in longest_first) + r")(?!\S)"
+    licence_of = F.create_map(*[F.lit(x) for licence, rule in RULES for x in (rule, licence)])
 
-    def named(rule: Column) -> Column:
-        versions = F.transform(F.filter("__found", lambda x: rule["rule"].contains(F.concat(F.lit(" "), x["name"], F.lit(" ")))), lambda x: x["version"])
-        return F.transform(F.array_distinct(versions), lambda v: F.rtrim(F.replace(rule["licence"], F.lit("#"), v), F.lit("-")))
+    def named(match: Column) -> Column:
+        licence = F.try_element_at(licence_of, F.regexp_replace(match, r"=\S*", ""))
+        return F.rtrim(F.replace(licence, F.lit("#"), F.regexp_extract(match, r"=(\S*)", 1)), F.lit("-"))
 
-    return out.withColumn(licences, F.array_distinct(F.flatten(F.transform(F.filter("__rules", whole), named)))).drop("__found", "__rules")
+    return out.withColumn(licences, F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(any_rule), F.lit(0)), named))).drop("__found")

@@ -95,3 +95,31 @@ def test_equal_texts_in_several_conversations(spark):
     ]
     df = spark.createDataFrame([m[:2] for m in messages], "message_id long, text string")
     assert {r.message_id: r.parent_id for r in quotes.conversations(df).collect()} == {i: parent for i, _, parent in messages}
+
+
+def test_licence_texts_as_files_hold_them(spark):
+    bsd = [licences.SENTENCES[x][0] for x in ("bsd-grant", "bsd-source", "bsd-binary")]
+    google = """   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+    agpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Affero General Public License as
+ * published by the Free Software Foundation, either version 3 of the
+ * License, or (at your option) any later version.
+"""
+    lgpl = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+    three = "\n".join([*bsd, google])
+    texts = {
+        three: ["BSD-3-Clause"],
+        three.replace("Google Inc.", "the\nUniversity of California"): ["BSD-3-Clause"],
+        three + "\n\n" + "\n".join(bsd): ["BSD-3-Clause", "BSD-2-Clause"],
+        agpl: ["AGPL-3-or-later"],
+        lgpl: ["LGPL-2.1-or-later"],
+        lgpl.replace("library", "program").replace("Lesser ", "").replace("2.1", "2"): ["GPL-2-or-later"],
+    }
+    for r in licences.add_licences(spark.createDataFrame(list(texts.items()), "text string, expected array<string>")).collect():
+        assert r.licences == r.expected, r.text
