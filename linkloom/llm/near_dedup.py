@@ -11,10 +11,12 @@ be alike.
 3. Each cluster's sets meet in tasks of bounded size. There the registers give an
    estimate of the likeness, corrected for registers that agree by chance; pairs
    that may reach the threshold and are not connected yet are compared set by set.
+   Small sets are compared without an estimate, which a few shingles make too rough.
 4. Confirmed links form the components.
 
 At a likeness of 0.75 two documents share none of the 51 bands with a probability
-of about one in a million.
+of about one in a million. With a few shingles it is more, since two that fall into
+one register hide each other; small sets therefore have the bands of two sketches.
 """
 
 from __future__ import annotations
@@ -41,6 +43,12 @@ BLOCK_SHINGLES = 500_000
 #: Estimates may be off by so much (five standard errors at the threshold).
 MARGIN = 0.135
 
+#: Sets with fewer shingles are compared without an estimate.
+FEW_SHINGLES = 100
+
+#: Sets with fewer shingles get a second sketch. All that a set of few can be like at a threshold of 0.75 are among them.
+MANY_SHINGLES = FEW_SHINGLES * 4 // 3
+
 #: Chance that two different minima leave the same register.
 CHANCE = 0.7 / (1 << MANTISSA)
 
@@ -83,13 +91,19 @@ def bands(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """The bands of a set; a small one has those of a second sketch too, from its hashes mixed anew."""
+    first = bands(registers(shingles))
+    return first if len(shingles) >= MANY_SHINGLES else np.concatenate([first, ~bands(registers(np.sort(mix(shingles))))])
+
+
 def _sketch(texts: list[str | None]) -> tuple:
     sizes, first, second, keys = [], [], [], []
     for s in shingle_sets(texts):
         sizes.append(len(s))
         first.append(int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0)
         second.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
-        keys.append(bands(registers(s)) if len(s) else None)
+        keys.append(band_keys(s) if len(s) else None)
     return sizes, first, second, keys
 
 
@@ -107,8 +121,12 @@ def linked(sets: list[np.ndarray], threshold: int) -> list[int]:
     present = np.zeros(numbers.max() + 1, bool)
     for i in range(n - 1):
         open_ = np.flatnonzero(root[i + 1 :] != root[i]) + i + 1
-        agree = (found[open_] == found[i]).mean(1)
-        near = open_[(agree - CHANCE) / (1 - CHANCE) >= threshold / 100 - MARGIN]
+        # Sets that differ too much in size can't reach the threshold, whatever they hold.
+        open_ = open_[100 * np.minimum(sizes[open_], sizes[i]) >= threshold * np.maximum(sizes[open_], sizes[i])]
+        few = np.minimum(sizes[open_], sizes[i]) < FEW_SHINGLES
+        agree = (found[open_[~few]] == found[i]).mean(1)
+        few[~few] = (agree - CHANCE) / (1 - CHANCE) >= threshold / 100 - MARGIN
+        near = open_[few]
         if not len(near):
             continue
         own = numbers[starts[i] : starts[i] + sizes[i]]

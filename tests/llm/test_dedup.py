@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 
-from linkloom.llm.near_dedup import near_duplicates
+from linkloom.llm.near_dedup import band_keys, linked, near_duplicates
 from linkloom.llm.substring_dedup import remove_repeats
 
 
@@ -93,3 +94,15 @@ def test_one_row_of_equal_documents_stays_whole(spark):
     df = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
     left = corpus_pipeline.drop_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, df, ""), "")
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "alone"), (0, "by itself"), (5, text), (5, other)]
+
+
+def test_small_sets_are_found_and_linked():
+    """Three of four shingles in common, where two fall into one register and so look less alike than they are."""
+    sets = [
+        [3174996270019361235, 15184696909217023712, 15202973677404994545, 15298573421952652292],
+        [2344401395244547282, 2372175311619051864, 9293426179856139816, 14171660406554724840],
+    ]
+    for whole, part in ((sets[0], sets[0][1:]), (sets[1], sets[1][:3])):
+        a, b = np.array(whole, np.uint64), np.array(part, np.uint64)
+        assert linked([a, b], 75) == [0, 0]
+        assert set(band_keys(a).tolist()) & set(band_keys(b).tolist())
