@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, captures, licences, mixing, near_dedup, neighbours, substring_dedup, toxicity
+from linkloom.llm import bpe, captures, licences, mixing, near_dedup, neighbours, packing, ranking, substring_dedup, toxicity
 from linkloom.session import run_folder
 from linkloom.tables import read_table
 
@@ -98,3 +98,21 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all."""
     return neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None, end: int = 2) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens.
+
+    ``tokenizer_file`` defaults to the lower-case word vocabulary in the folder that
+    TOKENIZER_DIR names; the id ``end`` follows each document. A null text counts as empty.
+    """
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = packing.add_word_ids(read_table(spark, root, "documents").select("doc_id", "text"), file, end=end).drop("text")
+    return packing.pack(documents).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset"
+    )
