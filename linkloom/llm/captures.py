@@ -11,10 +11,10 @@ all runs with a loser tree.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -124,7 +124,9 @@ def _read(with_payload: bool):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 data = content.as_buffer()
-                raw = io.BytesIO(zlib.decompress(data, 47) if data[:2].to_pybytes() == b"\x1f\x8b" else data)
+                raw = io.BytesIO(data)
+                if data[:2].to_pybytes() == b"\x1f\x8b":
+                    raw = gzip.GzipFile(fileobj=raw)  # reads member after member; a cut one is an error
                 rows = []
                 for i, (headers, block) in enumerate(records(raw)):
                     rows.append(row(path.as_py(), i, headers, block))

@@ -91,12 +91,12 @@ ANY_HOLDER = "neither the name of the copyright holder nor the names of its cont
 def normalised(sentence: str) -> str:
     """The form in which a sentence is looked up; ``normalise`` does the same to a column."""
     words = re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
-    return re.sub(r"\d+( \d+)*", "#", re.sub(HOLDER, ANY_HOLDER, words))
+    return re.sub(r"\d+(?: \d+)*+", "#", re.sub(HOLDER, ANY_HOLDER, words))
 
 
 def normalise(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(sentence, r"^[\s/*#-]*(?:\d+\.|\(\w\))?\s+", "")), "[^a-z0-9]+", " "))
-    return F.regexp_replace(F.regexp_replace(words, HOLDER, ANY_HOLDER), r"\d+( \d+)*", "#")
+    return F.regexp_replace(F.regexp_replace(words, HOLDER, ANY_HOLDER), r"\d+(?: \d+)*+", "#")
 
 
 def add_licences(df: DataFrame, text: str = "text", licences: str = "licences", sentences: str = "licence_sentences") -> DataFrame:

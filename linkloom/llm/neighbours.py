@@ -100,8 +100,10 @@ def _search(k: int):
             for at in range(0, len(asks), 256):
                 some = asks[at : at + 256]
                 near = vectors[some] @ vectors[have].T
-                best = np.argpartition(-near, min(k + 8, len(have)) - 1, axis=1)[:, : k + 8]
-                for q, order in zip(some, have[best], strict=True):
+                last = max(len(have) - k - 1, 0)
+                least = np.partition(near, last, axis=1)[:, last] - 1e-12 * np.abs(near).max(axis=1)  # all that tie for the last place stay
+                for q, enough in zip(some, near >= least[:, None], strict=True):
+                    order = have[enough]
                     scores = (vectors[order] * vectors[q]).sum(1).tolist()  # the same for a pair wherever it meets
                     hits = sorted((-s, i) for s, o in zip(scores, order, strict=True) for i in ids[o])[: k + 1]
                     found.append((int(reps[q]), [{"away": s, "id": i} for s, i in hits]))

@@ -73,10 +73,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page as a WARC record, read the archives back and list the captures in global order.
 
-    Pages carry no capture time; one second per page id stands for it.
+    Pages carry no capture time; a second per page id, within some 30 years, stands for it.
     """
     pages = read_table(spark, root, "pages").select(
-        F.col("page_id").alias("id"), "url", F.timestamp_seconds(F.lit(1_767_225_600) + F.col("page_id")).alias("captured"), F.col("html").alias("payload")
+        F.col("page_id").alias("id"), "url", F.timestamp_seconds(F.lit(1_767_225_600) + F.pmod("page_id", F.lit(10**9))).alias("captured"), F.col("html").alias("payload")
     )
     folder = run_folder(spark, "captures")
     captures.write_captures(pages, folder)
