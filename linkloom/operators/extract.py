@@ -7,7 +7,7 @@ internal. The cheap scheme test runs before any suffix lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
@@ -58,18 +58,16 @@ def wat_external_links(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     return external_links(wat.wat_links(wat_lines, suffix), suffix)
 
 
-def wat_parse_stats(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
-    """Per-file counts of lines, linked records, links and the four error classes.
+def wat_entries(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
+    """Every link entry of every line, and one row for a line without any.
 
-    ``records_processed`` counts every line; ``json_errors`` lines that are not JSON;
-    ``other_errors`` records with a broken structure or a null ``Links``;
-    ``domain_errors`` records whose source label is empty; ``link_errors`` link
-    entries that cannot be read (not an object, an ``href`` that is neither a string
-    nor falsy, or an absolute ``href`` whose host has an unbalanced bracket).
+    Columns: ``file, line_no, outcome, link_pos, source_url, target_url, source_domain,
+    target_domain, link_error``. Links and parse counts both follow from these rows, so
+    an archive needs to be parsed only once. ``target_url`` is set for absolute links.
     """
     records = wat.classify_records(wat_lines, suffix)
     entries = records.select(
-        "file", "line_no", "outcome", "source_domain", F.posexplode_outer("links").alias("link_pos", "entry")
+        "file", "line_no", "outcome", "source_url", "source_domain", F.posexplode_outer("links").alias("link_pos", "entry")
     )
     href = wat.href_of(F.col("entry"))
     absolute = href.isNotNull() & urls.is_absolute_http(href)
@@ -80,19 +78,33 @@ def wat_parse_stats(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
         "file",
         "line_no",
         "outcome",
+        F.col("link_pos").cast("int").alias("link_pos"),
+        "source_url",
         "source_domain",
         F.when(absolute & ~urls.has_unbalanced_brackets(href), href).alias("target_url"),
         link_error.alias("link_error"),
     )
-    labelled = with_target_labels(staged, suffix)
-    is_external = (
+    return with_target_labels(staged, suffix).select("outcome", *LINK_COLUMNS, "link_error")
+
+
+def _is_external() -> Column:
+    return (
         F.col("target_url").isNotNull()
         & (F.col("target_domain") != "")
         & (F.col("target_domain") != F.coalesce(F.col("source_domain"), F.lit("")))
     )
-    per_line = labelled.groupBy("file", "line_no").agg(
+
+
+def external_entries(entries: DataFrame) -> DataFrame:
+    """The external links among ``wat_entries`` rows."""
+    return entries.filter(_is_external()).select(*LINK_COLUMNS)
+
+
+def parse_stats(entries: DataFrame) -> DataFrame:
+    """Per-file counts of ``wat_entries`` rows; see ``wat_parse_stats``."""
+    per_line = entries.groupBy("file", "line_no").agg(
         F.first("outcome").alias("outcome"),
-        F.count_if(is_external).alias("links"),
+        F.count_if(_is_external()).alias("links"),
         F.count_if(F.col("link_error")).alias("link_errors"),
     )
     return per_line.groupBy("file").agg(
@@ -106,6 +118,18 @@ def wat_parse_stats(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     )
 
 
+def wat_parse_stats(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
+    """Per-file counts of lines, linked records, links and the four error classes.
+
+    ``records_processed`` counts every line; ``json_errors`` lines that are not JSON;
+    ``other_errors`` records with a broken structure or a null ``Links``;
+    ``domain_errors`` records whose source label is empty; ``link_errors`` link
+    entries that cannot be read (not an object, an ``href`` that is neither a string
+    nor falsy, or an absolute ``href`` whose host has an unbalanced bracket).
+    """
+    return parse_stats(wat_entries(wat_lines, suffix))
+
+
 def segment_link_counts(listed_files: DataFrame, links: DataFrame) -> DataFrame:
     """External links per listed file (0 when none) plus a total row whose ``file`` is NULL.
 

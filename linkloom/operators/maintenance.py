@@ -3,7 +3,8 @@
 Upserts are expressed as ``new UNION ALL (old LEFT ANTI JOIN new ON key)``: the
 new value wins for every recomputed key and all other old rows, repeated keys
 included, stay as they are. No full outer join is needed, and rerunning the same
-upsert gives the same table.
+upsert gives the same table. The new rows are computed once and kept in the shared
+checkpoint folder, since both sides of the union read them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.enrich import broadcast_checked
 from linkloom.operators.metrics import daily_domain_metrics
+from linkloom.session import materialize
 
 METRIC_KEY = ["domain", "metric_name", "crawl_date"]
 METRIC_COLUMNS = ["metric_name", "metric_value", "domain", "crawl_date"]
@@ -22,9 +24,10 @@ DATED_LINK_COLUMNS = ["source_domain", "target_domain", "source_url", "target_ur
 
 def upsert(old: DataFrame, new: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """Rows of ``new`` plus the rows of ``old`` whose key has no row in ``new``."""
+    new = materialize(new.select(*columns))
     keys = new.select(*key).distinct()
     kept = old.join(keys, key, "left_anti")
-    return new.select(*columns).unionByName(kept.select(*columns))
+    return new.unionByName(kept.select(*columns))
 
 
 def upsert_domain_metrics(
@@ -53,8 +56,12 @@ def touched_dates(links: DataFrame, since) -> DataFrame:
 
 def late_dates_refresh(old_metrics: DataFrame, links: DataFrame, since) -> DataFrame:
     """Recompute the daily counts of the dates touched since ``since``, over all links of those dates, and upsert."""
-    dates = broadcast_checked(touched_dates(links, since))
-    affected = links.join(dates, "crawl_date", "left_semi")
+    return refresh_dates(old_metrics, links, materialize(touched_dates(links, since)))
+
+
+def refresh_dates(old_metrics: DataFrame, links: DataFrame, dates: DataFrame) -> DataFrame:
+    """Recompute the daily counts of ``dates`` (``crawl_date``) and upsert them into the metrics rows."""
+    affected = links.join(broadcast_checked(dates), "crawl_date", "left_semi")
     return upsert(old_metrics.select(*METRIC_COLUMNS), daily_domain_metrics(affected), METRIC_KEY, METRIC_COLUMNS)
 
 

@@ -3,7 +3,9 @@
 The metrics documents read the link table once: ``link_rollup`` aggregates links
 to one row per (target label, country, category, subsection) with partial
 aggregation before the shuffle, and every figure of the document is derived from
-that much smaller frame. The parts are combined by a union and one global
+that much smaller frame. Where a ``dimension`` (one row per target label, with its
+country, category and ad flag) is given, links are counted per target label first
+and only the counts are labelled, so the link table itself is never joined. The parts are combined by a union and one global
 aggregate, so no join between one-row frames is needed.
 
 Rankings are arrays of ``struct<key string, link_count bigint>`` ordered by count
@@ -74,15 +76,19 @@ def avg_subsections(links: DataFrame, subsection: str = "subsection") -> DataFra
     )
 
 
-def counts_by(links: DataFrame, key: str, name: str | None = None) -> DataFrame:
-    """Link count per non-NULL ``key`` value, as ``(key, link_count)``."""
-    name = name or key
-    return (
-        links.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("link_count"))
-        .withColumnRenamed(key, name)
-    )
+def with_labels(counts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``counts`` per ``target_domain`` with ``country, category, is_ad_based`` of the label; the flag is false where unknown."""
+    labels = dimension.select("target_domain", "country", "category", "is_ad_based")
+    return counts.join(labels, "target_domain", "left").withColumn("is_ad_based", F.coalesce("is_ad_based", F.lit(False)))
+
+
+def counts_by(links: DataFrame, key: str, dimension: DataFrame | None = None) -> DataFrame:
+    """Link count per non-NULL ``key`` value, as ``(key, link_count)``; with ``dimension``, ``key`` is one of its columns."""
+    counted = F.count(F.lit(1)).alias("link_count")
+    if dimension is None:
+        return links.filter(F.col(key).isNotNull()).groupBy(key).agg(counted)
+    labelled = with_labels(links.groupBy("target_domain").agg(counted), dimension)
+    return labelled.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("link_count").alias("link_count"))
 
 
 def top_k(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
@@ -99,28 +105,38 @@ def top_domains(links: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts_by(links, "target_domain"), "target_domain", k)
 
 
-def top_categories(links: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(counts_by(links, "category"), "category", k)
+def top_categories(links: DataFrame, k: int = 10, dimension: DataFrame | None = None) -> DataFrame:
+    return top_k(counts_by(links, "category", dimension), "category", k)
 
 
-def top_countries(links: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(counts_by(links, "country"), "country", k)
+def top_countries(links: DataFrame, k: int = 10, dimension: DataFrame | None = None) -> DataFrame:
+    return top_k(counts_by(links, "country", dimension), "country", k)
 
 
-def geo_distribution(links: DataFrame) -> DataFrame:
+def geo_distribution(links: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """Link count for every non-NULL country."""
-    return counts_by(links, "country")
+    return counts_by(links, "country", dimension)
 
 
-def ad_ratio(links: DataFrame) -> DataFrame:
+def ad_ratio(links: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """``ad_links, flagged_links, ad_based_ratio`` over rows whose ad flag is not NULL."""
-    return links.agg(
-        F.count_if(F.col("is_ad_based")).alias("ad_links"), F.count("is_ad_based").alias("flagged_links")
+    counts = counts_by(links, "is_ad_based", dimension)
+    return counts.agg(
+        F.coalesce(F.sum(F.when(F.col("is_ad_based"), F.col("link_count"))), F.lit(0)).alias("ad_links"),
+        F.coalesce(F.sum("link_count"), F.lit(0)).alias("flagged_links"),
     ).withColumn("ad_based_ratio", _rate(F.col("ad_links"), F.col("flagged_links")))
 
 
-def link_rollup(links: DataFrame) -> DataFrame:
+def link_rollup(links: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """Links aggregated per (target_domain, country, category, subsection) with the counts the documents need."""
+    if dimension is not None:
+        counts = links.groupBy("target_domain", "subsection").agg(
+            F.count(F.lit(1)).alias("links"), F.count_if(F.col("is_homepage")).alias("homepage_links")
+        )
+        ads = F.when(F.col("is_ad_based"), F.col("links")).otherwise(F.lit(0))
+        return with_labels(counts, dimension).select(
+            "target_domain", "country", "category", "subsection", "links", "homepage_links", ads.alias("ad_links"), F.col("links").alias("flagged_links")
+        )
     cols = {c: (F.col(c) if c in links.columns else F.lit(None).cast(t)) for c, t in
             [("country", "string"), ("category", "string"), ("subsection", "string"),
              ("is_ad_based", "boolean"), ("is_homepage", "boolean")]}
@@ -165,7 +181,7 @@ def _combine(parts: dict[str, tuple[DataFrame, str]], columns: list[str], types:
     return u.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
-def metrics_summary(links: DataFrame, k: int = 10) -> DataFrame:
+def metrics_summary(links: DataFrame, k: int = 10, dimension: DataFrame | None = None) -> DataFrame:
     """The one-row metrics document of the batch job.
 
     ``total_unique_domains``, ``homepage_ratio`` (0 to 1), ``avg_subsections_per_domain``,
@@ -173,7 +189,7 @@ def metrics_summary(links: DataFrame, k: int = 10) -> DataFrame:
     ``geographic_distribution`` (every country, empty when none) and
     ``ad_based_ratio`` (NULL when every flag is NULL).
     """
-    r = materialize(link_rollup(links))
+    r = materialize(link_rollup(links, dimension))
     basics = r.agg(
         F.count_distinct("target_domain").alias("total_unique_domains"),
         _rate(F.sum("homepage_links"), F.sum("links")).alias("homepage_ratio"),
@@ -215,9 +231,9 @@ def metrics_summary(links: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def crawl_metrics(links: DataFrame, k: int = 10) -> DataFrame:
+def crawl_metrics(links: DataFrame, k: int = 10, dimension: DataFrame | None = None) -> DataFrame:
     """The per-load metrics form: homepage share in percent, top-``k`` categories and countries, zeros on empty input."""
-    r = materialize(link_rollup(links))
+    r = materialize(link_rollup(links, dimension))
     basics = r.agg(
         F.count_distinct("target_domain").alias("total_unique_domains"),
         (_rate(F.sum("homepage_links"), F.sum("links")) * 100).alias("homepage_ratio"),
@@ -310,21 +326,22 @@ def inbound_link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("target_domain", "crawl_date").agg(F.count(F.lit(1)).alias("inbound_links_count"))
 
 
-def daily_domain_metrics(links: DataFrame) -> DataFrame:
-    """Both daily counts in the long metrics layout: ``metric_name, metric_value, domain, crawl_date``."""
-    out = outbound_link_counts(links).select(
-        F.lit("outbound_links_count").alias("metric_name"),
-        F.col("outbound_links_count").alias("metric_value"),
-        F.col("source_domain").alias("domain"),
-        "crawl_date",
-    )
-    inn = inbound_link_counts(links).select(
-        F.lit("inbound_links_count").alias("metric_name"),
-        F.col("inbound_links_count").alias("metric_value"),
-        F.col("target_domain").alias("domain"),
-        "crawl_date",
+def metric_events(links: DataFrame) -> DataFrame:
+    """Two rows per link: its outbound count for the source label and its inbound count for the target label."""
+    ends = F.array(
+        F.struct(F.lit("outbound_links_count").alias("metric_name"), F.col("source_domain").alias("domain")),
+        F.struct(F.lit("inbound_links_count").alias("metric_name"), F.col("target_domain").alias("domain")),
     )
-    return out.unionByName(inn)
+    return links.select("crawl_date", F.inline(ends))
+
+
+def daily_domain_metrics(links: DataFrame) -> DataFrame:
+    """Both daily counts in the long metrics layout: ``metric_name, metric_value, domain, crawl_date``.
+
+    Every link counts once for each of its two labels, so one scan gives both.
+    """
+    counts = metric_events(links).groupBy("metric_name", "domain", "crawl_date").agg(F.count(F.lit(1)).alias("metric_value"))
+    return counts.select("metric_name", "metric_value", "domain", "crawl_date")
 
 
 def domain_degree(links: DataFrame) -> DataFrame:
@@ -339,9 +356,9 @@ def domain_degree(links: DataFrame) -> DataFrame:
     )
 
 
-def domain_profile(links: DataFrame) -> DataFrame:
+def domain_profile(links: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
     """Per target label: link count, homepage share, distinct subsections, ad share and country."""
-    per_section = link_rollup(links).groupBy("target_domain", "subsection").agg(
+    per_section = link_rollup(links, dimension).groupBy("target_domain", "subsection").agg(
         F.sum("links").alias("links"),
         F.sum("homepage_links").alias("homepage_links"),
         F.sum("ad_links").alias("ad_links"),

@@ -182,8 +182,7 @@ def domain_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_stored_links(spark: SparkSession, root: str) -> DataFrame:
-    links = _links(spark, root)
-    return enrich.enrich_links(links, enrich.domain_dimension(links, Lookups.from_tables(spark, root)))
+    return enrich.enrich_links(_links(spark, root), domain_dimension(spark, root))
 
 
 def enrich_links(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +193,10 @@ def conform_links(spark: SparkSession, root: str) -> DataFrame:
     return enrich.conform_links(_links(spark, root))
 
 
+def _featured_links(spark: SparkSession, root: str, mode: str = "strict") -> DataFrame:
+    return extract.link_features(_links(spark, root), mode)
+
+
 def featured_enriched_links(spark: SparkSession, root: str, mode: str = "strict") -> DataFrame:
     return extract.link_features(enriched_stored_links(spark, root), mode)
 
@@ -225,19 +228,19 @@ def avg_subsections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.geo_distribution(enriched_stored_links(spark, root))
+    return metrics.geo_distribution(_links(spark, root), dimension=domain_dimension(spark, root))
 
 
 def ad_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.ad_ratio(enriched_stored_links(spark, root))
+    return metrics.ad_ratio(_links(spark, root), dimension=domain_dimension(spark, root))
 
 
 def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metrics_summary(featured_enriched_links(spark, root, "strict"))
+    return metrics.metrics_summary(_featured_links(spark, root), dimension=domain_dimension(spark, root))
 
 
 def crawl_metrics(spark: SparkSession, root: str, mode: str = "strict") -> DataFrame:
-    return metrics.crawl_metrics(featured_enriched_links(spark, root, mode))
+    return metrics.crawl_metrics(_featured_links(spark, root, mode), dimension=domain_dimension(spark, root))
 
 
 def outbound_link_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +256,7 @@ def domain_degree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def domain_profile(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.domain_profile(featured_enriched_links(spark, root, "strict"))
+    return metrics.domain_profile(_featured_links(spark, root), domain_dimension(spark, root))
 
 
 def top_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -261,11 +264,11 @@ def top_domains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_categories(enriched_stored_links(spark, root))
+    return metrics.top_categories(_links(spark, root), dimension=domain_dimension(spark, root))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_countries(enriched_stored_links(spark, root))
+    return metrics.top_countries(_links(spark, root), dimension=domain_dimension(spark, root))
 
 
 def duplicate_link_audit(spark: SparkSession, root: str) -> DataFrame:

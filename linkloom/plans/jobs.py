@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 from linkloom.operators import enrich, extract, maintenance, metrics
+from linkloom.operators.labels import SuffixRules
+from linkloom.session import materialize
 from linkloom.sinks import files as sinks
 from linkloom.sinks import jdbc as jdbc_sinks
 from linkloom.sinks import report as reports
@@ -57,7 +59,15 @@ def listed_wat_files(manifest: DataFrame) -> DataFrame:
 
 def choose_files(wat_lines: DataFrame, chosen: DataFrame) -> DataFrame:
     """WAT lines of the chosen files (``chosen`` has ``file``), with each file's ``file_pos``."""
-    return wat_lines.join(F.broadcast(chosen), "file")
+    return wat_lines.join(enrich.broadcast_checked(chosen), "file")
+
+
+def parse_once(lines: DataFrame, suffix: SuffixRules, out: str) -> DataFrame:
+    """Parse WAT lines once into ``out``/entries, write the counts derived from it to ``out``/stats, and return the entries."""
+    extract.wat_entries(lines, suffix).write.mode("overwrite").parquet(f"{out}/entries")
+    entries = lines.sparkSession.read.parquet(f"{out}/entries")
+    extract.parse_stats(entries).write.mode("overwrite").parquet(f"{out}/stats")
+    return entries
 
 
 def enrich_wat_links(links: DataFrame, lookups: Lookups) -> DataFrame:
@@ -86,13 +96,12 @@ def wat_enriched_links_job(
         chosen = listed_wat_files(manifest)
     else:
         chosen = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "file string, file_pos long")
-        present = {r["file"] for r in wat_lines.join(F.broadcast(chosen), "file", "left_semi").select("file").distinct().collect()}
-        missing = [f for f in files if f not in present]
+    entries = parse_once(choose_files(wat_lines, chosen), lookups.suffix, out)
+    if files is not None:
+        missing = [r["file"] for r in chosen.join(entries, "file", "left_anti").collect()]
         if missing:
             raise FileNotFoundError(f"no lines for {missing}")
-    lines = choose_files(wat_lines, chosen)
-    extract.wat_parse_stats(lines.drop("file_pos"), lookups.suffix).write.mode("overwrite").parquet(f"{out}/stats")
-    links = extract.wat_external_links(lines.drop("file_pos"), lookups.suffix).join(F.broadcast(chosen), "file")
+    links = extract.external_entries(entries).join(enrich.broadcast_checked(chosen), "file")
     featured = extract.link_features(links, "strict")
     enriched = enrich_wat_links(featured, lookups).select(*ENRICHED_WAT_COLUMNS)
     sinks.write_links_parquet(enriched, f"{out}/links")
@@ -126,14 +135,13 @@ def wat_crawl_metrics_job(
     readable files and a ``(file, status)`` report.
     """
     chosen = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "file string, file_pos long")
-    landed = wat_lines.select("file").distinct()
+    entries = parse_once(choose_files(wat_lines, chosen), lookups.suffix, out)
+    landed = entries.select("file").distinct()
     status = chosen.join(landed.withColumn("_ok", F.lit(True)), "file", "left").select(
         "file", F.when(F.col("_ok"), F.lit("read")).otherwise(F.lit("skipped")).alias("status")
     )
     status.write.mode("overwrite").parquet(f"{out}/file_status")
-    lines = choose_files(wat_lines, chosen)
-    extract.wat_parse_stats(lines.drop("file_pos"), lookups.suffix).write.mode("overwrite").parquet(f"{out}/stats")
-    links = extract.wat_external_links(lines.drop("file_pos"), lookups.suffix).join(F.broadcast(chosen), "file")
+    links = extract.external_entries(entries).join(enrich.broadcast_checked(chosen), "file")
     enriched = enrich_wat_links(extract.link_features(links, "strict"), lookups).select(*ENRICHED_WAT_COLUMNS)
     run = f"{out}/run_links"
     sinks.write_links_parquet(enriched, run)
@@ -167,16 +175,15 @@ def segment_metrics_job(
         chosen = chosen.join(
             listing.first_segments(manifest, n).select(F.col("path").alias("file")).distinct(), "file", "left_semi"
         )
-    lines = choose_files(wat_lines, chosen).drop("file_pos")
-    extract.wat_parse_stats(lines, lookups.suffix).write.mode("overwrite").parquet(f"{out}/stats")
-    links = enrich.conform_links(extract.link_features(extract.wat_external_links(lines, lookups.suffix), "lenient"))
+    entries = parse_once(choose_files(wat_lines, chosen), lookups.suffix, out)
+    links = enrich.conform_links(extract.link_features(extract.external_entries(entries), "lenient"))
     run = f"{out}/run_links"
     sinks.write_links_parquet(links, run)
     written = spark.read.parquet(run)
     sinks.append_links_partitioned(written, f"{out}/links_by_target", ["target_domain"])
     if jdbc:
         jdbc_sinks.append_links_jdbc(written, jdbc.url, jdbc.links_table, "wide", jdbc.properties)
-    landed = lines.select("file").distinct()
+    landed = entries.select("file").distinct()
     per_file = metrics.crawl_metrics_by(written, "file")
     result = landed.join(per_file, "file", "left").select(
         "file",
@@ -227,8 +234,7 @@ def warc_links_job(
 def recompute_metrics_job(spark: SparkSession, links_path: str, lookups: Lookups, log_path: str) -> DataFrame:
     """Recompute the metrics document from a stored link dataset and append it to the metrics log."""
     links = sinks.read_links(spark, links_path)
-    featured = extract.link_features(enrich.enrich_links(links, enrich.domain_dimension(links, lookups)), "strict")
-    doc = metrics.metrics_summary(featured)
+    doc = metrics.metrics_summary(extract.link_features(links, "strict"), dimension=enrich.domain_dimension(links, lookups))
     sinks.save_metrics_snapshot(doc, f"{log_path}_snapshot")
     saved = sinks.read_metrics_snapshot(spark, f"{log_path}_snapshot")
     full = saved.select(
@@ -252,9 +258,9 @@ def refresh_domain_metrics(
         merged = maintenance.upsert_domain_metrics(current, links)
         sinks.replace_table(merged, spark, metrics_path, ["crawl_date"])
     else:
-        dates = enrich.broadcast_checked(maintenance.touched_dates(links, since))
-        affected = current.join(dates, "crawl_date", "left_semi")
-        merged = maintenance.late_dates_refresh(affected, links, since)
+        dates = materialize(maintenance.touched_dates(links, since))
+        affected = current.join(enrich.broadcast_checked(dates), "crawl_date", "left_semi")
+        merged = maintenance.refresh_dates(affected, links, dates)
         sinks.replace_table(merged, spark, metrics_path, ["crawl_date"])
     return spark.read.parquet(metrics_path).select(*maintenance.METRIC_COLUMNS)
 
@@ -277,8 +283,8 @@ def refresh_site_registry(spark: SparkSession, links: DataFrame, lookups: Lookup
     Other columns of the registry (ids and times) stay with their domain.
     """
     registry = spark.read.parquet(registry_path)
-    featured = extract.link_features(enrich.enrich_links(links, enrich.domain_dimension(links, lookups)), "strict")
-    merged = maintenance.merge_registry(registry, metrics.domain_profile(featured))
+    profiles = metrics.domain_profile(extract.link_features(links, "strict"), enrich.domain_dimension(links, lookups))
+    merged = maintenance.merge_registry(registry, profiles)
     sinks.replace_table(maintenance.with_registry_keys(merged, registry), spark, registry_path)
     return spark.read.parquet(registry_path)
 
@@ -299,7 +305,7 @@ def analytics_report_job(
         chosen = chosen.filter(F.col("crawl_date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
         chosen = chosen.filter(F.col("crawl_date") <= F.lit(last_date).cast("date"))
-    featured = extract.link_features(enrich.enrich_links(chosen, enrich.domain_dimension(chosen, lookups)), "strict")
-    lines = reports.metrics_report(metrics.metrics_summary(featured))
+    doc = metrics.metrics_summary(extract.link_features(chosen, "strict"), dimension=enrich.domain_dimension(chosen, lookups))
+    lines = reports.metrics_report(doc)
     reports.write_report(lines, out)
     return lines

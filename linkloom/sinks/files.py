@@ -66,13 +66,15 @@ def append_links_partitioned(links: DataFrame, path: str, partition_cols: list[s
     _balanced(links, cols).write.mode("append").partitionBy(*cols).parquet(path)
 
 
-def read_links(spark: SparkSession, path: str, schema: T.StructType = LINKS_SCHEMA) -> DataFrame:
+def read_links(spark: SparkSession, path: str, schema: T.StructType = LINKS_SCHEMA, partition_cols: tuple[str, ...] = ("target_domain",)) -> DataFrame:
     """Read a link dataset back with its declared schema.
 
     The declared schema keeps partition values as strings: a label such as ``007``
-    stays text instead of being inferred as a number.
+    stays text instead of being inferred as a number. Folder names cannot tell an empty
+    string from NULL; link labels are never NULL, so it comes back as an empty string.
     """
-    return spark.read.schema(schema).parquet(path)
+    labels = {c: F.coalesce(F.col(c), F.lit("")) for c in partition_cols if isinstance(schema[c].dataType, T.StringType)}
+    return spark.read.schema(schema).parquet(path).withColumns(labels)
 
 
 def write_links_bucketed(links: DataFrame, path: str, buckets: int = 100) -> None:

@@ -123,10 +123,11 @@ def wat_scan(wat_lines: DataFrame) -> DataFrame:
 def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     """Every line with its parse outcome, the way link extraction walks a record.
 
-    Columns: ``file, line_no, status, outcome, source_url, source_domain, links``
+    Columns: ``file, line_no, status, outcome, source_url, source_domain, links, odd_links``
     where ``outcome`` is one of ``blank``, ``json_error``, ``other_error``,
     ``no_uri`` (skipped silently), ``domain_error`` or ``ok``, and ``links`` is the
-    ``Links`` array (NULL when absent) for ``ok`` records.
+    ``Links`` array (NULL when absent) for ``ok`` records; ``odd_links`` marks a
+    ``Links`` that is something else than an array.
     """
     p = _parsed(wat_lines)
     v = F.col("v")
@@ -176,6 +177,7 @@ def classify_records(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
         "source_url",
         F.col("_src_label").alias("source_domain"),
         F.when(outcome == "ok", links_array).alias("links"),
+        (F.col("_links").isNotNull() & links_array.isNull()).alias("odd_links"),
     )
 
 
@@ -187,8 +189,8 @@ def _usable(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
 
 
 def wat_pages(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
-    """Usable metadata records: ``file, line_no, source_url, source_domain, link_count``."""
-    return _usable(wat_lines, suffix).select(
+    """Usable metadata records whose ``Links`` is absent or an array: ``file, line_no, source_url, source_domain, link_count``."""
+    return _usable(wat_lines, suffix).filter(~F.col("odd_links")).select(
         "file",
         "line_no",
         "source_url",

@@ -17,22 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.operators.enrich import broadcast_checked
 from linkloom.operators.maintenance import METRIC_KEY
+from linkloom.operators.metrics import metric_events
 from linkloom.sinks.files import LINKS_SCHEMA, path_exists
 
 COUNT_COLUMNS = ["metric_name", "domain", "crawl_date", "metric_value"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def metric_events(links: DataFrame) -> DataFrame:
-    """Two rows per link: its outbound count for the source label and inbound count for the target label."""
-    pairs = F.array(
-        F.struct(F.lit("outbound_links_count").alias("metric_name"), F.col("source_domain").alias("domain")),
-        F.struct(F.lit("inbound_links_count").alias("metric_name"), F.col("target_domain").alias("domain")),
-    )
-    return links.select("crawl_date", F.inline(pairs))
-
-
 def running_counts(links: DataFrame) -> DataFrame:
     """Counts per (metric_name, domain, crawl_date); partial aggregation runs before the state update."""
     return metric_events(links).groupBy("metric_name", "domain", "crawl_date").agg(
@@ -49,7 +42,7 @@ def _upsert_batch(spark: SparkSession, table: str):
         dates = fresh.select("crawl_date").distinct()
         merged = fresh
         if path_exists(spark, table):
-            current = spark.read.parquet(table).join(F.broadcast(dates), "crawl_date", "left_semi")
+            current = spark.read.parquet(table).join(broadcast_checked(dates), "crawl_date", "left_semi")
             kept = current.join(fresh.select(*METRIC_KEY), METRIC_KEY, "left_anti").select(*COUNT_COLUMNS)
             merged = fresh.unionByName(kept)
         merged_path = f"{table}_staging/merged_batch_id={batch_id}"

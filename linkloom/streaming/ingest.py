@@ -40,7 +40,7 @@ def _process_batch(spark: SparkSession, listed: DataFrame, suffix: SuffixRules,
             F.col("value").alias("line"),
         )
         lines = number_lines(raw)
-        named = lines.withColumn("file_name", urls.file_name(F.col("file"))).join(F.broadcast(listed), "file_name")
+        named = lines.withColumn("file_name", urls.file_name(F.col("file"))).join(enrich.broadcast_checked(listed), "file_name")
         matched = named.filter(F.col("file").endswith(F.concat(F.lit("/"), F.col("path"))) | (F.col("file") == F.col("path")))
         wat_lines = matched.select(F.col("path").alias("file"), "line_no", "line")
         links = extract.link_features(extract.wat_external_links(wat_lines, suffix), "lenient").select(*LINK_COLUMNS)

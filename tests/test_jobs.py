@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from linkloom.operators import metrics
+from linkloom.operators import extract, maintenance, metrics
 from linkloom.plans import catalog, jobs
 from linkloom.sinks import files as sinks
 from linkloom.tables import Lookups, read_table
@@ -94,3 +94,76 @@ def test_registry_keeps_ids_and_times(spark, sf001, scratch):
     assert first == again and len({r["site_id"] for r in first.values()}) == len(first)
     for r in old.collect():
         assert (first[r["domain"]]["site_id"], first[r["domain"]]["created_at"]) == (r["site_id"], r["created_at"])
+
+
+def _counted(df):
+    """``df`` and an accumulator that counts its rows whenever they are read."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_jobs_parse_each_archive_once(spark, small, scratch):
+    lines, seen = _counted(read_table(spark, small, "wat_lines"))
+    manifest, lookups, n = read_table(spark, small, "crawl_manifest"), Lookups.from_tables(spark, small), lines.count()
+    files = [r[0] for r in read_table(spark, small, "wat_lines").select("file").distinct().collect()]
+    runs = [
+        lambda out: jobs.wat_enriched_links_job(spark, lines, manifest, lookups, out),
+        lambda out: jobs.wat_enriched_links_job(spark, lines, manifest, lookups, out, files=files),
+        lambda out: jobs.wat_crawl_metrics_job(spark, lines, lookups, files, out)[0],
+        lambda out: jobs.segment_metrics_job(spark, lines, manifest, lookups, out),
+    ]
+    for i, run in enumerate(runs):
+        before = seen.value
+        assert run(f"{scratch}/{i}").count() > 0
+        assert seen.value - before == n
+
+
+def test_segment_metrics_follow_each_file_alone(spark, small, scratch):
+    lines, manifest, lookups = read_table(spark, small, "wat_lines"), read_table(spark, small, "crawl_manifest"), Lookups.from_tables(spark, small)
+    rows = jobs.segment_metrics_job(spark, lines, manifest, lookups, scratch).collect()
+    links = extract.link_features(extract.wat_external_links(lines, lookups.suffix), "lenient")
+    for r in rows:
+        own = [x for x in links.where(links["file"] == r["file"]).collect()]
+        domains = {x["target_domain"] for x in own}
+        assert (r["links"], r["total_unique_domains"]) == (len(own), len(domains))
+        if own:
+            assert r["homepage_ratio"] == pytest.approx(100 * sum(x["is_homepage"] for x in own) / len(own))
+            assert r["avg_subsections_per_domain"] == pytest.approx(len({(x["target_domain"], x["subsection"]) for x in own}) / len(domains))
+
+
+def test_metrics_recomputed_from_a_stored_dataset(spark, small, scratch):
+    links, lookups = read_table(spark, small, "stored_links"), Lookups.from_tables(spark, small)
+    sinks.append_links_partitioned(links, f"{scratch}/links")
+    doc = jobs.recompute_metrics_job(spark, f"{scratch}/links", lookups, f"{scratch}/log").first()
+    assert doc["total_unique_domains"] == links.select("target_domain").distinct().count()
+    saved = json.loads(spark.read.parquet(f"{scratch}/log").first()["metric_value"])
+    assert [d["key"] for d in saved["top_domains"]] == [r["target_domain"] for r in metrics.top_domains(links).orderBy("rank").collect()]
+
+
+def test_refresh_of_late_dates_reads_links_twice(spark, small):
+    links, seen = _counted(read_table(spark, small, "stored_links"))
+    old, n = read_table(spark, small, "domain_metrics"), links.count()
+    before = seen.value
+    got = maintenance.late_dates_refresh(old, links, "2026-08-01 00:00:00")
+    assert got.count() > 0 and got.select("domain").distinct().count() > 0
+    assert seen.value - before <= 2 * n
+
+
+def test_union_of_both_archive_kinds(spark, small):
+    both = catalog.union_segments(spark, small)
+    counts = {r["format"]: r["count"] for r in both.groupBy("format").count().collect()}
+    assert counts == {"wat": catalog.external_links(spark, small).count(), "warc": catalog.warc_external_links(spark, small).count()}
+
+
+def test_empty_labels_survive_partition_folders(spark, scratch):
+    rows = [(1, "a", t, "https://a.com/", f"https://{t}.com/") for t in ("", "007", "b")]
+    df = spark.createDataFrame(rows, "link_id long, source_domain string, target_domain string, source_url string, target_url string")
+    df = df.selectExpr("*", "date'2026-06-01' as crawl_date", "timestamp'2026-06-01 00:00:00' as created_at")
+    sinks.append_links_partitioned(df, f"{scratch}/links")
+    assert sorted(r["target_domain"] for r in sinks.read_links(spark, f"{scratch}/links").collect()) == ["", "007", "b"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from linkloom.operators import enrich, extract
+from linkloom.operators import enrich, extract, metrics
 from linkloom.sinks import files as sinks
 from linkloom.tables import Lookups, read_table
 
@@ -39,3 +39,31 @@ def test_monthly_reads_prune_partitions(spark, sf001, scratch):
     back = spark.read.parquet(f"{scratch}/m").filter(F.col("month") == "2026_07")
     plan = plan_of(back)
     assert "PartitionFilters: [isnotnull(month" in plan and "2026_07" in plan
+
+
+def _above_scans(plan: str, table_column: str) -> set[str]:
+    """The first join or aggregate above each scan that reads ``table_column``, from an optimized plan."""
+    found, above = set(), []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth]
+        node = line.strip(" :+-").split(" ")[0]
+        if node == "Relation" and table_column in line:
+            found.add(next((n for _, n in reversed(above) if n in ("Join", "Aggregate")), "none"))
+        above.append((depth, node))
+    return found
+
+
+def test_labels_join_counts_and_never_the_link_table(spark, sf001):
+    links = extract.link_features(read_table(spark, sf001, "stored_links"), "strict")
+    dimension = enrich.domain_dimension(links, Lookups.from_tables(spark, sf001))
+    labelled = [
+        metrics.link_rollup(links, dimension), metrics.domain_profile(links, dimension), metrics.geo_distribution(links, dimension),
+        metrics.ad_ratio(links, dimension), metrics.top_categories(links, 10, dimension), metrics.top_countries(links, 10, dimension),
+    ]
+    for df in labelled:
+        assert _above_scans(df._jdf.queryExecution().optimizedPlan().toString(), "link_id") == {"Aggregate"}
+    joined = enrich.enrich_links(links, dimension)
+    assert "Join" in _above_scans(joined._jdf.queryExecution().optimizedPlan().toString(), "link_id")
+    rollups = [sorted(map(tuple, metrics.link_rollup(*x).select("target_domain", "subsection", "country", "category", "links", "homepage_links", "ad_links", "flagged_links").collect()), key=repr) for x in ((links, dimension), (joined,))]
+    assert rollups[0] == rollups[1]

@@ -106,7 +106,7 @@ def test_external_links_and_stats(spark):
 def test_pages_and_segment_counts(spark):
     suffix = SuffixRules(rules_frame(spark, RULE_LINES))
     pages = {r["line_no"]: r["link_count"] for r in wat.wat_pages(lines_frame(spark), suffix).collect()}
-    assert pages == {4: 13, 10: 0, 15: 1, 16: 1, 21: 0}
+    assert pages == {4: 13, 10: 0, 15: 1, 16: 1}
     listed = spark.createDataFrame([(FILE,), ("not landed",)], "file string")
     counts = extract.segment_link_counts(listed, extract.wat_external_links(lines_frame(spark), suffix))
     assert {r["file"]: r["links"] for r in counts.collect()} == {FILE: 4, "not landed": 0, None: 4}
