@@ -65,6 +65,19 @@ def refresh_dates(old_metrics: DataFrame, links: DataFrame, dates: DataFrame) ->
     return upsert(old_metrics.select(*METRIC_COLUMNS), daily_domain_metrics(affected), METRIC_KEY, METRIC_COLUMNS)
 
 
+def mark_rerun_copies(links: DataFrame) -> DataFrame:
+    """Every link with ``outcome``: 'removed' if an earlier daily run stored the same content, else 'kept'.
+
+    A run is the UTC date of ``created_at``. Links stored twice by one run both stay.
+    Only contents that several runs stored are joined back to the links.
+    """
+    run = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone()))
+    again = links.groupBy(*DATED_LINK_COLUMNS).agg(F.min(run).alias("_first_run"), F.max(run).alias("_last_run")).where("_first_run < _last_run")
+    marked = links.join(broadcast_checked(materialize(again.drop("_last_run"))), DATED_LINK_COLUMNS, "left")
+    outcome = F.when(run > F.col("_first_run"), F.lit("removed")).otherwise(F.lit("kept"))
+    return marked.select(*links.columns, outcome.alias("outcome"))
+
+
 def registered_sources(registry: DataFrame) -> DataFrame:
     return broadcast_checked(registry.select(F.col("domain").alias("_reg")).distinct())
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.operators import enrich, extract, maintenance, metrics
+from linkloom.operators import enrich, extract, graph, maintenance, metrics
 from linkloom.plans import jobs
 from linkloom.session import run_folder
 from linkloom.sinks import files as sinks
@@ -275,6 +275,24 @@ def duplicate_link_audit(spark: SparkSession, root: str) -> DataFrame:
     return metrics.duplicate_link_audit(_links(spark, root))
 
 
+# ---------------------------------------------------------------- link graph
+
+
+def domain_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every label ranked by the links that reach it."""
+    return graph.domain_rank(_links(spark, root).select("source_domain", "target_domain"))
+
+
+def domain_link_share(spark: SparkSession, root: str) -> DataFrame:
+    """The source label behind most links to each target label."""
+    return graph.domain_link_share(_links(spark, root))
+
+
+def backlink_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Backlinks gained and lost from one crawl month to the next."""
+    return graph.backlink_changes(_links(spark, root))
+
+
 # ---------------------------------------------------------------- WARC
 
 
@@ -413,6 +431,12 @@ def checked_links_load(spark: SparkSession, root: str) -> DataFrame:
     return jobs.checked_links_load(spark, _links(spark, root), read_table(spark, root, "site_registry"), out)
 
 
+def rerun_cleanup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored links, told apart into those that stay and copies that later runs appended."""
+    cleaned = jobs.rerun_cleanup_job(spark, _links(spark, root), run_folder(spark, "rerun_cleanup"))
+    return cleaned.select("link_id", "outcome", *maintenance.DATED_LINK_COLUMNS, "created_at")
+
+
 def site_registry_refresh(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "site_registry")
     read_table(spark, root, "site_registry").write.parquet(path)
@@ -460,6 +484,11 @@ def warc_links_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.warc_links_job(spark, _records(spark, root), Lookups.from_tables(spark, root), out)
 
 
+def content_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each crawled site's category by the text of its pages."""
+    return jobs.content_category_job(spark, _records(spark, root), Lookups.from_tables(spark, root), run_folder(spark, "content_category"))
+
+
 def recompute_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     links_path = run_folder(spark, "stored_links")
     sinks.append_links_partitioned(_links(spark, root), links_path, ["target_domain"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.operators import enrich, extract, maintenance, metrics
+from linkloom.operators import content, enrich, extract, maintenance, metrics
 from linkloom.operators.labels import SuffixRules
 from linkloom.session import materialize
 from linkloom.sinks import files as sinks
@@ -277,6 +277,18 @@ def checked_links_load(spark: SparkSession, links: DataFrame, registry: DataFram
     return saved.select("link_id", "outcome", *maintenance.DATED_LINK_COLUMNS)
 
 
+def rerun_cleanup_job(spark: SparkSession, links: DataFrame, out: str) -> DataFrame:
+    """Write the stored links without the copies of later runs to ``out``/outcome=kept, and those copies to ``out``/outcome=removed."""
+    maintenance.mark_rerun_copies(links).write.partitionBy("outcome").parquet(out)
+    return spark.read.parquet(out)
+
+
+def content_category_job(spark: SparkSession, records: DataFrame, lookups: Lookups, out: str) -> DataFrame:
+    """Categorise each crawled site by the text of its pages and write the result."""
+    content.content_category(warc.html_responses(records), lookups.category_patterns, lookups.suffix).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def refresh_site_registry(spark: SparkSession, links: DataFrame, lookups: Lookups, registry_path: str) -> DataFrame:
     """Upsert per-label profiles of the enriched, strictly featured links into the registry at ``registry_path``.
 

@@ -3,8 +3,9 @@
 ``read_warc_files`` streams gzipped WARC files on the executors, one task per
 file, through ``mapInPandas``: records are framed by their ``Content-Length``
 (never by searching for a delimiter a body could contain), gzip members are read
-one after another, and a record cut off by the end of the data or by the byte cap
-is dropped. Files are opened through ``pyarrow.fs`` so local, HDFS and object-store
+one after another, and a file that ends inside a record or fails its checksum is an
+error unless damaged files are to be skipped. ``check_warc_files`` reports on every
+file beforehand. Files are opened through ``pyarrow.fs`` so local, HDFS and object-store
 paths all work.
 
 ``html_anchors`` tokenizes HTML with the standard library's ``HTMLParser`` (the
@@ -21,6 +22,8 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from html.parser import HTMLParser
+from itertools import islice
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -123,6 +126,31 @@ def anchors_of(html: str | None) -> list[str]:
     return parser.hrefs
 
 
+class _TextCollector(_AnchorCollector):
+    """Collects the pieces of text between tags and comments, without scripts and styles."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.pieces: list[str] = [""]
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.pieces[-1] += data
+
+    def _end_piece(self, *_) -> None:
+        if self.pieces[-1]:
+            self.pieces.append("")
+
+    handle_starttag = handle_endtag = handle_comment = handle_decl = handle_pi = unknown_decl = _end_piece
+
+
+def texts_of(html: str | None) -> list[str]:
+    """The pieces of text of one document, character references decoded; a tag or comment cut off at the end is none."""
+    parser = _TextCollector()
+    parser.feed((html or "") + " ")  # the space shows that no character reference goes on
+    return [p for p in parser.pieces if p.strip()]
+
+
 def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         files, seqs, urls, poss, hrefs = [], [], [], [], []
@@ -200,38 +228,49 @@ def _parse_date(text: str | None):
         return None
 
 
-def iter_warc_records(stream, html_only: bool = False):
-    """Yield ``(rec_type, target_uri, warc_date, content_type, body)`` for each complete record."""
-    while True:
-        line = stream.readline()
-        if not line:
-            return
-        if line.strip() == b"":
-            continue
+class DamagedArchive(ValueError):
+    """An archive that ends inside a record (``state`` 'cut') or fails its checksum ('corrupt')."""
+
+    def __init__(self, state: str) -> None:
+        super().__init__("the archive ends inside a record" if state == "cut" else "the archive does not match its checksum")
+        self.state = state
+
+
+def iter_warc_records(stream: "ArchiveStream"):
+    """Yield ``(rec_type, target_uri, warc_date, content_type, body)`` for each whole record.
+
+    Damage raises ``DamagedArchive`` after the whole records before it. A record is held
+    until the next one begins or the archive ends, since its checksum comes after it.
+    """
+    held, end = None, 0
+    while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
+        if held:
+            yield held
+            held = None
         head = io.BytesIO()
-        while True:
-            h = stream.readline()
-            if not h:
-                return
-            if h in (b"\r\n", b"\n"):
-                break
+        while (h := stream.readline()) not in (b"\r\n", b"\n", b""):
             head.write(h)
+        if not h:
+            break
         headers = _parse_headers(head.getvalue().replace(b"\r\n", b"\n").replace(b"\n", b"\r\n"))
         length = int(headers.get("content-length", "0") or 0)
         block = stream.read(length)
         if len(block) < length:
+            break
+        rec_type, content_type, body = headers.get("warc-type"), None, block
+        if headers.get("content-type", "").startswith("application/http") and rec_type in ("response", "revisit"):
+            content_type, body = _split_http(block)
+        held, end = (rec_type, headers.get("warc-target-uri"), _parse_date(headers.get("warc-date")), content_type, body), stream.position
+    else:
+        if held and end <= stream.checked:
+            yield held
+            held = None
+        if not held and not stream.damage:
             return
-        rec_type = headers.get("warc-type")
-        wct = headers.get("content-type", "")
-        content_type, body = None, block
-        if wct.startswith("application/http") and rec_type in ("response", "revisit", "request"):
-            if rec_type != "request":
-                content_type, body = _split_http(block)
-        if html_only and not (rec_type == "response" and (content_type or "").startswith("text/html")):
-            continue
-        yield rec_type, headers.get("warc-target-uri"), _parse_date(headers.get("warc-date")), content_type, body
+    if not stream.capped:
+        raise DamagedArchive(stream.damage or "cut")
 
 
 class _CappedReader(io.RawIOBase):
@@ -254,68 +293,110 @@ class _CappedReader(io.RawIOBase):
         return len(data)
 
 
-class _TolerantGzip(io.RawIOBase):
-    """Multi-member gzip decoding that stops quietly at a cut-off member."""
+class _Members(io.RawIOBase):
+    """The content of gzip members one after another; damage ends the stream and is remembered.
 
-    def __init__(self, raw):
-        self.raw = raw
-        self.d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        self.pending = b""
-        self.done = False
+    ``checked`` is the length of the content whose members ended with a right checksum.
+    """
 
-    def readable(self):
+    def __init__(self, raw) -> None:
+        self.raw, self.pending, self.given, self.checked = raw, b"", 0, 0
+        self.damage: str | None = None
+        self.member = None  # the decoder of a member that has begun
+
+    def readable(self) -> bool:
         return True
 
-    def readinto(self, b):
-        while not self.pending and not self.done:
-            chunk = self.raw.read(1 << 16)
-            if not chunk:
-                self.done = True
+    def _fill(self) -> bool:
+        data = self.raw.read(1 << 16)
+        if not data:
+            self.damage = "cut" if self.member else None
+            return False
+        while data := data if self.member else data.lstrip(b"\0"):  # zeros may fill the end of a file
+            self.member = self.member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            try:
+                out = self.member.decompress(data)
+            except zlib.error:
+                self.damage = "corrupt"
                 break
-            data = chunk
-            while data:
-                out = self.d.decompress(data)
-                self.pending += out
-                if self.d.eof:
-                    data = self.d.unused_data
-                    self.d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-                else:
-                    data = b""
+            self.pending += out
+            self.given += len(out)
+            data = b""
+            if self.member.eof:
+                data, self.member, self.checked = self.member.unused_data, None, self.given
+        return bool(self.pending) or not self.damage
+
+    def readinto(self, b) -> int:
+        while not self.pending and not self.damage and self._fill():
+            pass
         n = min(len(b), len(self.pending))
         b[:n] = self.pending[:n]
         self.pending = self.pending[n:]
         return n
 
 
-def open_warc(path: str, max_bytes: int | None = None):
-    """A buffered, decompressed stream over a (gzipped) WARC file on any ``pyarrow.fs`` store."""
-    from pyarrow import fs as pafs
+class ArchiveStream:
+    """Buffered content of a (gzipped) archive on any ``pyarrow.fs`` store, with what is known about its end.
 
-    filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    raw = filesystem.open_input_stream(inner, compression=None)
-    capped = _CappedReader(raw, max_bytes)
-    if path.endswith(".gz"):
-        return io.BufferedReader(_TolerantGzip(capped), 1 << 20)
-    return io.BufferedReader(capped, 1 << 20)
+    ``max_bytes`` reads only that many bytes of the file, as a range request would.
+    """
 
+    def __init__(self, path: str, max_bytes: int | None = None) -> None:
+        from pyarrow import fs as pafs
+
+        filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
+        self._file = _CappedReader(filesystem.open_input_stream(inner, compression=None), max_bytes)
+        self._members = _Members(self._file) if path.endswith(".gz") else None
+        self._buffer = io.BufferedReader(self._members or self._file, 1 << 20)
+        self.position = 0
+
+    def readline(self) -> bytes:
+        line = self._buffer.readline()
+        self.position += len(line)
+        return line
+
+    def read(self, n: int) -> bytes:
+        data = self._buffer.read(n)
+        self.position += len(data)
+        return data
+
+    @property
+    def checked(self) -> int:
+        return self._members.checked if self._members else self.position
+
+    @property
+    def damage(self) -> str | None:
+        return self._members.damage if self._members else None
+
+    @property
+    def capped(self) -> bool:
+        """Whether reading ended at the given number of bytes."""
+        return self._file.left == 0 and self.damage != "corrupt"
+
+    def __enter__(self) -> "ArchiveStream":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._buffer.close()
+        self._file.raw.close()
+
+
+def _scan_files(html_only: bool, max_bytes: int | None, names: dict[str, str], skip_damaged: bool):
+    def records(path: str):
+        with ArchiveStream(path, max_bytes) as stream:
+            try:
+                for seq, (rec_type, uri, date, ctype, body) in enumerate(iter_warc_records(stream)):
+                    if not html_only or rec_type == "response" and (ctype or "").startswith("text/html"):
+                        yield names.get(path, path), seq, rec_type, uri, date, ctype, body
+            except DamagedArchive as e:
+                if not skip_damaged:
+                    raise ValueError(f"{path}: {e}") from e
 
-def _scan_files(html_only: bool, max_bytes: int | None, names: dict[str, str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path in pdf["path"]:
-                rows = []
-                with open_warc(path, max_bytes) as stream:
-                    seq = -1
-                    for rec in iter_warc_records(stream, html_only=False):
-                        seq += 1
-                        rec_type, uri, date, ctype, body = rec
-                        if html_only and not (rec_type == "response" and (ctype or "").startswith("text/html")):
-                            continue
-                        rows.append((names.get(path, path), seq, rec_type, uri, date, ctype, body))
-                        if len(rows) >= 512:
-                            yield _records_frame(rows)
-                            rows = []
-                if rows:
+                found = records(path)
+                while rows := list(islice(found, 512)):
                     yield _records_frame(rows)
 
     return run
@@ -342,6 +423,7 @@ def read_warc_files(
     html_only: bool = False,
     max_bytes: int | None = None,
     names: dict[str, str] | None = None,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """Stream WARC files into records ``file, record_seq, rec_type, target_uri, warc_date, content_type, body``.
 
@@ -349,8 +431,9 @@ def read_warc_files(
     file is read by its own task. ``names`` maps a path to the ``file`` value to
     report (default: the path). ``html_only`` keeps HTML responses only;
     ``max_bytes`` reads only that many bytes of each file, as a range request
-    would, and drops the record cut off at the end. ``record_seq`` counts every
-    record of the file, kept or not.
+    would, and returns the records that lie wholly inside. ``record_seq`` counts every
+    record of the file, kept or not. A file that ends inside a record or fails its
+    checksum is an error; with ``skip_damaged`` its whole records before the damage are read.
     """
     if isinstance(paths, DataFrame):
         frame = paths.select("path")
@@ -359,4 +442,38 @@ def read_warc_files(
         frame = spark.createDataFrame([(p,) for p in paths], "path string")
         n = len(paths)
     frame = frame.repartition(max(1, n))
-    return frame.mapInPandas(_scan_files(html_only, max_bytes, names or {}), WARC_SCHEMA)
+    return frame.mapInPandas(_scan_files(html_only, max_bytes, names or {}, skip_damaged), WARC_SCHEMA)
+
+
+def check_warc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every WARC file below ``folder`` with its ``state`` and the number of whole ``records`` before any damage.
+
+    Columns: ``path`` (below the folder), ``state`` ('intact', 'cut' or 'corrupt'), ``records``.
+    Each file is examined by one task, which holds one record at a time. Files without a byte hold nothing and are not listed.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+    top = urlparse(folder).path.rstrip("/") + "/"
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path in pdf["path"]:
+                n, state = 0, "intact"
+                with ArchiveStream(path) as stream:
+                    try:
+                        for _ in iter_warc_records(stream):
+                            n += 1
+                    except DamagedArchive as e:
+                        state = e.state
+                yield pd.DataFrame({"path": [path.partition(top)[2]], "state": [state], "records": [n]})
+
+    return files.mapInPandas(check, "path string, state string, records long")
+
+
+def archive_check_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Check all WARC files below ``folder`` and write the report to ``out``, damaged files apart from intact ones.
+
+    The report is partitioned by ``state``, so later jobs take their files from
+    ``out``/state=intact; the archives themselves stay where they are.
+    """
+    check_warc_files(spark, folder).write.partitionBy("state").parquet(out)
+    return spark.read.schema("path string, state string, records long").parquet(out)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
+
 from linkloom.operators import extract
 from linkloom.operators.labels import SuffixRules
 from linkloom.sources import warc
@@ -102,12 +104,33 @@ def test_warc_reader_round_trip_with_truncation_and_cap(spark, scratch):
     last = gzip.compress(_record("response", "https://cut.com", http, "application/http; msgtype=response"))
     with open(path, "wb") as fh:
         fh.write(b"".join(members) + last[: len(last) // 2])
-    got = warc.read_warc_files(spark, [path], names={path: "a"}).orderBy("record_seq").collect()
+    with pytest.raises(Exception, match="ends inside a record"):
+        warc.read_warc_files(spark, [path]).collect()
+    got = warc.read_warc_files(spark, [path], names={path: "a"}, skip_damaged=True).orderBy("record_seq").collect()
     assert [(r["record_seq"], r["rec_type"], r["content_type"]) for r in got] == [
         (0, "warcinfo", None), (1, "request", None), (2, "response", "text/html; charset=utf-8"),
         (3, "response", "application/pdf")]
     assert got[2]["body"] == body and got[0]["file"] == "a"
-    html_only = warc.read_warc_files(spark, [path], html_only=True).collect()
+    html_only = warc.read_warc_files(spark, [path], html_only=True, skip_damaged=True).collect()
     assert [r["record_seq"] for r in html_only] == [2]
-    capped = warc.read_warc_files(spark, [path], max_bytes=len(members[0]) + len(members[1]) + 5).collect()
-    assert [r["record_seq"] for r in capped] == [0, 1]
+    for cap, whole in ((5, [0, 1]), (0, [0, 1]), (-1, [0])):  # a record counts once its checksum is inside
+        capped = warc.read_warc_files(spark, [path], max_bytes=len(members[0]) + len(members[1]) + cap).collect()
+        assert [r["record_seq"] for r in capped] == whole
+
+
+def test_damaged_archives_are_told_apart(spark, scratch):
+    """Small and large records, so that damage shows both before and after a record's content was read."""
+    blocks = [os.urandom(size) for size in (10, 90_000, 30, 200_000, 20, 40)]
+    members = [gzip.compress(_record("metadata", None, b, "application/octet-stream")) for b in blocks]
+    files = {"whole/a.warc.gz": (b"".join(members), "intact", 6), "whole/b.warc.gz": (gzip.compress(b"".join(map(gzip.decompress, members))), "intact", 6)}
+    for k, member in enumerate(members):
+        before, after = b"".join(members[:k]), b"".join(members[k + 1 :])
+        files[f"cut/{k}.warc.gz"] = (before + member[:-20], "cut", k)
+        files[f"bad/{k}.warc.gz"] = (before + member[:-8] + bytes(8) + after, "corrupt", k)
+    files["plain.warc"] = (gzip.decompress(members[0]) + gzip.decompress(members[1])[:-50], "cut", 1)
+    for name, (data, _, _) in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    got = {r["path"]: (r["state"], r["records"]) for r in warc.check_warc_files(spark, scratch).collect()}
+    assert got == {name: (state, n) for name, (_, state, n) in files.items()}
