@@ -123,3 +123,23 @@ version 2.1 of the License, or (at your option) any later version.
     }
     for r in licences.add_licences(spark.createDataFrame(list(texts.items()), "text string, expected array<string>")).collect():
         assert r.licences == r.expected, r.text
+
+
+def test_every_member_of_a_gzipped_archive_is_read(spark, scratch):
+    """Archives usually hold one gzip member per record; a cut one is an error."""
+    block = b"HTTP/1.1 200 OK\r\n\r\nmade-up page"
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: %d\r\n\r\n" + block + b"\r\n\r\n"
+    members = [gzip.compress(record % (i, len(block))) for i in range(3)]
+    with open(f"{scratch}/a.warc.gz", "wb") as f:
+        f.write(b"".join(members))
+    rows = captures.read_captures(spark, scratch).collect()
+    assert [r.record_id for r in rows] == ["<urn:x:0>", "<urn:x:1>", "<urn:x:2>"] and {r.payload for r in rows} == {b"made-up page"}
+    with open(f"{scratch}/a.warc.gz", "wb") as f:
+        f.write(b"".join(members)[:-20])
+    with pytest.raises(Exception):
+        captures.read_captures(spark, scratch).collect()
+
+
+def test_long_runs_of_numbers_do_not_exhaust_the_matcher(spark):
+    text = "software table " + "1 " * 100_000
+    assert licences.add_licences(spark.createDataFrame([(text,)], "text string")).first().licences == []

@@ -100,3 +100,15 @@ def test_toxicity_on_held_out_and_misspelt_words(spark):
     assert all(0 <= r.score <= 1 for r in rows) and rows[-1].score == rows[-2].score
     empty = toxicity.fit(spark.createDataFrame([], "text string, toxic int"))
     assert max(r.score for r in empty.score(spark.createDataFrame(tests, "text string, clean int, s string")).collect()) < 0.01
+
+
+def test_many_tied_neighbours_go_by_id(spark):
+    """More different vectors tie for the last place than a search returns."""
+    rng = np.random.default_rng(9)
+    rows = [(0, [1.0, 0.0, 0.0, 0.0])]
+    for i in range(1, 127):
+        side = rng.normal(size=2)
+        rows.append((i, [0.5, 0.5, *(side / np.linalg.norm(side) * 0.5**0.5).tolist()]))
+    df = spark.createDataFrame(rows[:1] + rows[:0:-1], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 21)) and {r.score for r in got} == {0.5}
