@@ -58,18 +58,19 @@ def wat_external_links(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     return external_links(wat.wat_links(wat_lines, suffix), suffix)
 
 
-def wat_entries(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
+def wat_entries(wat_lines: DataFrame, suffix: SuffixRules, keys: tuple[str, ...] = ("href",)) -> DataFrame:
     """Every link entry of every line, and one row for a line without any.
 
     Columns: ``file, line_no, outcome, link_pos, source_url, target_url, source_domain,
     target_domain, link_error``. Links and parse counts both follow from these rows, so
-    an archive needs to be parsed only once. ``target_url`` is set for absolute links.
+    an archive needs to be parsed only once. ``target_url`` is set for absolute links; it
+    is the first of an entry's members ``keys`` that is a non-empty string.
     """
     records = wat.classify_records(wat_lines, suffix)
     entries = records.select(
         "file", "line_no", "outcome", "source_url", "source_domain", F.posexplode_outer("links").alias("link_pos", "entry")
     )
-    href = wat.href_of(F.col("entry"))
+    href = wat.address_of(F.col("entry"), keys)
     absolute = href.isNotNull() & urls.is_absolute_http(href)
     link_error = F.col("entry").isNotNull() & (
         wat.link_entry_error(F.col("entry")) | (absolute & urls.has_unbalanced_brackets(href))

@@ -10,6 +10,7 @@ JDBC URL is given.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from linkloom.sinks import files as sinks
 from linkloom.sinks import jdbc as jdbc_sinks
 from linkloom.sinks import report as reports
 from linkloom.sources import manifest as listing
-from linkloom.sources import warc
+from linkloom.sources import warc, wat
 from linkloom.tables import Lookups
 
 ENRICHED_WAT_COLUMNS = [
@@ -62,14 +63,43 @@ def choose_files(wat_lines: DataFrame, chosen: DataFrame) -> DataFrame:
     return wat_lines.join(enrich.broadcast_checked(chosen), "file")
 
 
-def parse_once(lines: DataFrame, suffix: SuffixRules, out: str) -> DataFrame:
+def parse_once(lines: DataFrame, suffix: SuffixRules, out: str, keys: tuple[str, ...] = ("href",)) -> DataFrame:
     """Parse WAT lines once into ``out``/entries, write the counts derived from it to ``out``/stats, and return the entries."""
-    extract.wat_entries(lines, suffix).write.mode("overwrite").parquet(f"{out}/entries")
+    extract.wat_entries(lines, suffix, keys).write.mode("overwrite").parquet(f"{out}/entries")
     entries = lines.sparkSession.read.parquet(f"{out}/entries")
     extract.parse_stats(entries).write.mode("overwrite").parquet(f"{out}/stats")
     return entries
 
 
+def raw_archives_job(
+    spark: SparkSession,
+    archives: str,
+    manifest: DataFrame,
+    suffix: SuffixRules,
+    out: str,
+    keys: tuple[str, ...] = ("href", "url"),
+    skip_corrupt: bool = False,
+) -> DataFrame:
+    """Gzipped WAT files below the folder ``archives`` to external links with strict features.
+
+    Takes the landed files that the WAT listing names; ``file`` is the path as listed.
+    Link addresses stand under ``href`` or, as in recent crawls, ``url``. Writes
+    ``out``/links and, with parse counts and error classes per file, ``out``/stats. A
+    corrupt file fails the job; with ``skip_corrupt`` its lines before the damage are read.
+    """
+    below = F.substring_index("path", f"{urlparse(archives).path.rstrip('/')}/", -1)
+    landed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archives).select(below.alias("file"))
+    files = [r["file"] for r in listed_wat_files(manifest).join(landed, "file").select("file").collect()]  # names, which Spark's driver lists anyway
+    if files:
+        reader = spark.read.option("ignoreCorruptFiles", str(skip_corrupt).lower())
+        lines = wat.number_lines(wat.scan_lines(reader, [f"{archives.rstrip('/')}/{f}" for f in files], archives))
+    else:
+        lines = spark.createDataFrame([], "file string, line_no long, line string")
+    links = extract.external_entries(parse_once(lines, suffix, out, keys))
+    sinks.write_links_parquet(extract.link_features(links, "strict"), f"{out}/links")
+    return spark.read.parquet(f"{out}/links")
+
+
 def enrich_wat_links(links: DataFrame, lookups: Lookups) -> DataFrame:
     """Label each target label from its first link in (file_pos, line_no, link_pos) order and copy the labels."""
     order = F.struct(F.col("file_pos"), F.col("line_no"), F.col("link_pos"))

@@ -476,4 +476,4 @@ def archive_check_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     ``out``/state=intact; the archives themselves stay where they are.
     """
     check_warc_files(spark, folder).write.partitionBy("state").parquet(out)
-    return spark.read.schema("path string, state string, records long").parquet(out)
+    return spark.read.schema("path string, state string, records long").parquet(out).select("path", "state", "records")

@@ -17,6 +17,8 @@ Line status:
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,10 +45,14 @@ def listed_path(file: Column) -> Column:
     return F.regexp_replace(file, r"^.*/(?=crawl-data/)", "")
 
 
-def scan_lines(reader, paths) -> DataFrame:
-    """Text lines with the columns ``number_lines`` needs: ``file, _block, _id, line``."""
+def scan_lines(reader, paths, root: str | None = None) -> DataFrame:
+    """Text lines with the columns ``number_lines`` needs: ``file, _block, _id, line``.
+
+    ``file`` is the path below ``root`` if given, else the path as a listing names it.
+    """
+    path = F.col("_metadata.file_path")
     return reader.text(paths).select(
-        listed_path(F.col("_metadata.file_path")).alias("file"),
+        (F.substring_index(path, f"{urlparse(root).path.rstrip('/')}/", -1) if root else listed_path(path)).alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
@@ -199,12 +205,17 @@ def wat_pages(wat_lines: DataFrame, suffix: SuffixRules) -> DataFrame:
     )
 
 
-def href_of(entry: Column) -> Column:
-    """The ``href`` member of a link entry when it is a string, else NULL."""
-    h = F.try_variant_get(entry, "$.href", "variant")
+def href_of(entry: Column, key: str = "href") -> Column:
+    """The ``href`` member (or another) of a link entry when it is a string, else NULL."""
+    h = F.try_variant_get(entry, f"$.{key}", "variant")
     return F.when(is_variant_object(entry) & (_variant_type(h) == "STRING"), F.variant_get(h, "$", "string"))
 
 
+def address_of(entry: Column, keys: tuple[str, ...]) -> Column:
+    """The first of the members ``keys`` of a link entry that is a non-empty string, else NULL."""
+    return F.coalesce(*(F.nullif(href_of(entry, k), F.lit("")) for k in keys))
+
+
 def link_entry_error(entry: Column) -> Column:
     """True for an entry that link extraction cannot read.
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import os
 
 import pytest
 
@@ -167,3 +169,37 @@ def test_empty_labels_survive_partition_folders(spark, scratch):
     df = df.selectExpr("*", "date'2026-06-01' as crawl_date", "timestamp'2026-06-01 00:00:00' as created_at")
     sinks.append_links_partitioned(df, f"{scratch}/links")
     assert sorted(r["target_domain"] for r in sinks.read_links(spark, f"{scratch}/links").collect()) == ["", "007", "b"]
+
+
+def _wat_lines(uri: str, links: list) -> list[str]:
+    html = {"HTML-Metadata": {"Links": links}}
+    envelope = {"WARC-Header-Metadata": {"WARC-Target-URI": uri}, "Payload-Metadata": {"HTTP-Response-Metadata": html}}
+    return ["WARC/1.0", "", json.dumps({"Envelope": envelope}), ""]
+
+
+def test_raw_archives_are_read_by_the_listing(spark, small, scratch):
+    links = [{"href": "", "url": "https://other.org/a/b"}, {"href": 5, "url": "http://third.com"}, {"href": "https://two.org/", "url": "https://never.org/"}, {"url": "/local"}, "x"]
+    content = "\n".join(_wat_lines("https://site.com/", links)).encode()
+    paths = [f"crawl/wat/{n}.wat.gz" for n in ("one", "two", "missing", "unlisted")]
+    os.makedirs(f"{scratch}/store/crawl/wat")
+    for path in (paths[0], paths[1], paths[3]):
+        with open(f"{scratch}/store/{path}", "wb") as f:
+            f.write(gzip.compress(content.replace(b"\n", b"\r\n") if "two" in path else content))
+    listed = [("x/wat.paths.gz", i, f"{p} ") for i, p in enumerate([*paths[:3], paths[0], ""])]
+    manifest = spark.createDataFrame(listed, "listing string, line_no long, line string")
+    suffix = Lookups.from_tables(spark, small).suffix
+
+    def run(out, **options):
+        rows = jobs.raw_archives_job(spark, f"{scratch}/store", manifest, suffix, f"{scratch}/{out}", **options)
+        return sorted((r["file"], r["line_no"], r["link_pos"], r["target_url"], r["is_homepage"], r["subsection"]) for r in rows.collect())
+
+    each = [(2, 0, "https://other.org/a/b", False, "a"), (2, 1, "http://third.com", True, None), (2, 2, "https://two.org/", True, None)]
+    assert run("a") == run("b") == [(p, *x) for p in paths[:2] for x in each]
+    stats = {r["file"]: (r["records_processed"], r["links"]) for r in spark.read.parquet(f"{scratch}/a/stats").collect()}
+    assert stats == {p: (3 + 1 * p.endswith("none"), 3) for p in paths[:2]}
+    with open(f"{scratch}/store/{paths[1]}", "r+b") as f:
+        f.truncate(60)
+    with pytest.raises(Exception):
+        run("c")
+    assert [r for r in run("d", skip_corrupt=True) if r[0] == paths[0]] == [(paths[0], *x) for x in each]
+    assert jobs.raw_archives_job(spark, f"{scratch}/store", manifest.limit(0), suffix, f"{scratch}/e").count() == 0
