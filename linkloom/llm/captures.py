@@ -22,9 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.session import materialize
+
 #: Records per file at most; a file is read by one task as a whole.
 FILE_RECORDS = 2000
 
+#: Index entries that one task merges at a time, on average.
+RANGE_ENTRIES = 100_000
+
 #: Standard base-32 digits, and those that Spark's ``conv`` writes.
 BASE32, CONV32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -196,8 +201,11 @@ def capture_history(captures: DataFrame) -> DataFrame:
     """The index entries of ``captures`` (no payloads) in global order of URL key and time.
 
     Entries are dealt out by ranges of key, time and record, so a URL with very many
-    captures spreads over tasks, each of which holds one range of entries.
+    captures spreads over tasks. The number of ranges grows with the entries, so what a
+    task holds stays the same. The index is written out first: finding the ranges'
+    bounds takes a pass of its own, which would read every archive again.
     """
-    entries = captures.drop("payload").withColumn("url_key", url_key(F.col("url")))
-    ranged = entries.repartitionByRange("url_key", "captured", "record_id").sortWithinPartitions("run", "position")
+    entries = materialize(captures.drop("payload").withColumn("url_key", url_key(F.col("url"))))
+    ranges = max(entries.count() // RANGE_ENTRIES + 1, captures.sparkSession.sparkContext.defaultParallelism)
+    ranged = entries.repartitionByRange(ranges, "url_key", "captured", "record_id").sortWithinPartitions("run", "position")
     return ranged.mapInArrow(_merge, ranged.schema)
