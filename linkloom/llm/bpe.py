@@ -9,7 +9,8 @@ by table lookup (the table holds the Unicode classes), each symbol is a transiti
 because composing such functions is associative, all positions get their state
 from a blocked prefix scan over numpy arrays. A piece starts where the automaton
 says so. Pieces are then merged by rank; merged pieces are kept in a cache, since
-the same words come back all the time.
+the same words come back all the time. Where each piece's ids end is kept too: decoding
+looks whole pieces up again, and a part of a text can be decoded alone.
 
 Token ids travel as a binary column of little-endian unsigned 32-bit integers.
 """
@@ -21,6 +22,7 @@ import heapq
 import sys
 from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import tiktoken
@@ -39,6 +41,9 @@ CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_WHITE, AFTER_SPACE, ONE_LEFT, TWO_
 #: Pieces kept per Python worker; the cache starts anew when full, so memory stays bounded.
 CACHE_PIECES = 400_000
 
+#: The same for decoding, where a miss costs little.
+DECODED_PIECES = 50_000
+
 #: Characters scanned at once; bounds the numpy arrays of a batch of long texts.
 SCAN_CHARS = 1 << 20
 
@@ -210,6 +215,21 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line.strip())}
 
 
+class Pieces(dict):
+    """Bytes of a piece by its packed ids, joined when first asked for."""
+
+    def __init__(self, bytes_of: dict[int, bytes]) -> None:
+        self.bytes_of = bytes_of
+
+    def __missing__(self, packed: bytes) -> bytes:
+        data = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        if len(data) < 50:
+            if len(self) >= DECODED_PIECES:
+                self.clear()
+            self[packed] = data
+        return data
+
+
 class Codec:
     """Encoder and decoder of one vocabulary."""
 
@@ -217,21 +237,34 @@ class Codec:
         ranks = read_ranks(data)
         self.splitter, self.tokens = Splitter(), Tokens(ranks)
         self.bytes_of = {i: t for t, i in ranks.items()}
+        self.pieces = Pieces(self.bytes_of)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
+        """The packed ids of each text."""
+        return [ids for ids, _ in self.encode_pieces(texts)]
+
+    def encode_pieces(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """For each text its packed ids and, packed alike, the number of ids up to the end of each piece."""
+        out: list[tuple[bytes, bytes]] = []
         at = 0
         while at < len(texts):
             end, chars = at, 0
             while end < len(texts) and (end == at or chars + len(texts[end]) <= SCAN_CHARS):
                 chars += len(texts[end])
                 end += 1
-            out += [b"".join(map(self.tokens.__getitem__, pieces)) for pieces in self.splitter.split(texts[at:end])]
+            for pieces in self.splitter.split(texts[at:end]):
+                ids = list(map(self.tokens.__getitem__, pieces))
+                ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
+                out.append((b"".join(ids), ends.astype("<u4").tobytes()))
             at = end
         return out
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+    def decode(self, packed: bytes, ends: bytes | None = None) -> bytes:
+        """The bytes that packed ids stand for; with the ``ends`` of pieces, piece by piece from a cache."""
+        if ends is None:
+            return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        cuts = (np.frombuffer(ends, "<u4").astype(np.int64) * 4).tolist()
+        return b"".join([self.pieces[packed[a:b]] for a, b in zip([0, *cuts], cuts, strict=False)])
 
 
 @lru_cache(maxsize=2)
@@ -245,13 +278,14 @@ def _vocabulary(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", decoded: str | None = None, ends: str | None = None) -> DataFrame:
     """``df`` with the token ids of its column ``text``, packed as little-endian unsigned 32-bit integers.
 
     No special tokens are recognised: their strings are ordinary text. A null text
     counts as empty and gives zero bytes. With ``decoded``, the ids are decoded
-    again in the same pass, into a column of that name. ``rank_file`` is read
-    where the plan is built.
+    again in the same pass, into a column of that name. With ``ends``, a column of that
+    name holds the number of ids up to the end of each piece, packed like the ids.
+    ``rank_file`` is read where the plan is built.
     """
     data = _vocabulary(df.sparkSession, rank_file)
 
@@ -259,23 +293,31 @@ def encode_documents(df: DataFrame, rank_file: str, text: str = "text", ids: str
         codec = _codec(data.value)
 
         def encode(texts: list[str | None]) -> tuple:
-            packed = codec.encode([t or "" for t in texts])
-            return (packed, [codec.decode(x) for x in packed]) if decoded else (packed,)
+            found = codec.encode_pieces([t or "" for t in texts])
+            out = {ids: [x for x, _ in found]}
+            if decoded:
+                out[decoded] = [codec.decode(*x) for x in found]
+            if ends:
+                out[ends] = [x for _, x in found]
+            return tuple(out.values())
 
         return encode
 
-    return add_columns(df, [text], {c: T.BinaryType() for c in (ids, decoded) if c}, make)
+    return add_columns(df, [text], {c: T.BinaryType() for c in (ids, decoded, ends) if c}, make)
 
 
-def decode_documents(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """``df`` with the UTF-8 bytes that packed token ids stand for; null ids count as none."""
+def decode_documents(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded", ends: str | None = None) -> DataFrame:
+    """``df`` with the UTF-8 bytes that packed token ids stand for; null ids count as none.
+
+    ``ends`` names the column of piece ends that ``encode_documents`` made, if there is one.
+    """
     data = _vocabulary(df.sparkSession, rank_file)
 
     def make():
         codec = _codec(data.value)
-        return lambda packed: ([codec.decode(x or b"") for x in packed],)
+        return lambda packed, cuts=None: ([codec.decode(x or b"", e) for x, e in zip(packed, cuts or repeat(None), strict=False)],)
 
-    return add_columns(df, [ids], {decoded: T.BinaryType()}, make)
+    return add_columns(df, [c for c in (ids, ends) if c], {decoded: T.BinaryType()}, make)
 
 
 def token_count(ids: Column) -> Column:
