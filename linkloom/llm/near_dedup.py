@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from linkloom.llm.columns import add_columns, sorted_groups
 from linkloom.llm.components import components
+from linkloom.llm.slices import join_groups, slices_held
 from linkloom.llm.words import mix, runs, word_hashes
 from linkloom.session import materialize
 
@@ -167,25 +168,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     sketched = materialize(add_columns(source, ["text"], sketch, lambda: _sketch).drop("text"))
     same = ["n", "set_a", "set_b"]
     usable = sketched.where("n > 0 AND key IS NOT NULL")
-    distinct = usable.groupBy(same).agg(F.min("key").alias("key"))
-    distinct = materialize(distinct)
+    distinct = materialize(usable.groupBy(same).agg(F.min("key").alias("key"), slices_held("key")))
     banded = usable.select("key", "bands").join(distinct, "key", "left_semi").select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
     clusters = components(banded.join(shared, "band").where("key > first").select(F.col("first").alias("a"), F.col("key").alias("b")))
     clusters = materialize(clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")).join(distinct.select("key", "n"), "key"))
 
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), slices_held("key"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    placed = clusters.join(blocks, "cluster").withColumn("own", own).select("key", "cluster", "own", others.alias("others"))
+    placed = join_groups(clusters, blocks, ["cluster"], ["key"]).withColumn("own", own).select("key", "cluster", "own", others.alias("others"))
     sets = add_columns(source.join(placed, "key"), ["text"], {"shingles": T.BinaryType()}, lambda: _sets).drop("text")
     met = sets.select("key", "cluster", "own", F.explode("others").alias("other"), "shingles")
     met = met.select("key", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "shingles")
     links = met.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "key").mapInArrow(_compare(threshold), "a long, b long")
 
     found = components(links).withColumnRenamed("node", "key")
-    named = distinct.join(found, "key", "left").select(*same, F.coalesce("component", "key").alias("component"))
-    out = sketched.drop("bands").join(named, same, "left")
+    named = distinct.join(found, "key", "left").select(*same, F.coalesce("component", "key").alias("component"), "slices")
+    out = join_groups(sketched.drop("bands"), named, same, ["key"], "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
     return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))

@@ -49,3 +49,15 @@ def test_columns(spark):
     again = bpe.decode_documents(bpe.encode_documents(df, RANKS), RANKS).where("doc_id = 3").first()
     assert bytes(again.decoded) == b"Hello there"
     assert bpe.encode_documents(df.limit(0), RANKS).count() == 0
+
+
+def test_piece_ends_decode_any_part(spark, codec, library):
+    texts = ["", "It's 12 o'clock,  isn't it?", "ab" * 40 + "漢字 é"]
+    for text, (ids, ends) in zip(texts, codec.encode_pieces(texts), strict=True):
+        cuts = np.frombuffer(ends, "<u4").tolist()
+        parts = [codec.decode(ids[4 * a : 4 * b]).decode() for a, b in zip([0, *cuts], cuts, strict=False)]
+        assert parts == codec.splitter.split([text])[0] and codec.decode(ids, ends).decode() == text
+    df = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    encoded = bpe.encode_documents(df, RANKS, ends="ends")
+    rows = {r.doc_id: bytes(r.decoded).decode() for r in bpe.decode_documents(encoded, RANKS, ends="ends").collect()}
+    assert rows == dict(enumerate([*texts, ""]))
