@@ -6,6 +6,8 @@ code generation; none of them calls Python per row.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,7 +54,33 @@ def url_host(url) -> Column:
     a = url_authority(url)
     no_user = F.regexp_replace(a, r"^.*@", "")
     no_port = F.regexp_replace(no_user, r":[0-9]*$", "")
-    return F.regexp_replace(F.trim(no_port), r"\.$", "")
+    return F.regexp_replace(no_port, r"\.$", "")
+
+
+def ascii_lower(text) -> Column:
+    """``text`` with A-Z in lower case and every other letter as it is."""
+    return F.translate(_col(text), ascii_uppercase, ascii_lowercase)
+
+
+def page_address(url) -> Column:
+    """One address for all spellings of a page: ``shop.de/?a=B`` for ``http://me@Shop.de.:80?a=B#c``.
+
+    Scheme, user info, default port, the host's last dot and the fragment go, the host is
+    lower-cased and followed by a slash. Path and query stay exact, and so does any text
+    that is not an absolute http(s) URL.
+    """
+    u = _col(url)
+    no_user = F.regexp_replace(F.regexp_extract(u, r"^https?://([^/?#]*)", 1), r"(?s)^.*@", "")
+    host = F.regexp_replace(F.regexp_replace(no_user, r":(80|443)?\z", ""), r"\.\z", "")
+    rest = F.regexp_extract(u, r"^https?://[^/?#]*([^#]*)", 1)
+    slash = F.when(rest.startswith("/"), "").otherwise("/")
+    return F.when(is_absolute_http(u), F.concat(ascii_lower(host), slash, rest)).otherwise(u)
+
+
+def reversed_host(url) -> Column:
+    """The lower-cased host of a URL with its parts in reverse order, ``de.shop.www``; an IPv4 host stays as it is."""
+    host = ascii_lower(url_host(url))
+    return F.when(is_ipv4(host), host).otherwise(F.array_join(F.reverse(F.split(host, r"\.")), "."))
 
 
 def url_path(url) -> Column:

@@ -1,13 +1,14 @@
-"""The link graph among labels: ranks, the sources behind each target, and how backlinks change.
+"""The link graph: ranks of labels, the sources behind each target, how backlinks change, linked pages and hosts.
 
-An edge is a distinct pair of different labels; repeated links change nothing.
+An edge is a distinct pair of different labels or hosts; among labels, repeated links change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions import urls
 from linkloom.session import materialize
 
 
@@ -87,3 +88,52 @@ def backlink_changes(links: DataFrame) -> DataFrame:
     return changed.join(crawled, ["month", "source_domain"], "left_semi").select(
         "month", "source_domain", "target_domain", F.when(F.col("now"), "gained").otherwise("lost").alias("change")
     )
+
+
+def page_backlinks(links: DataFrame) -> DataFrame:
+    """Links to each page, however its address is written, with their sources and first and last crawl dates.
+
+    Distinct sources are found per page and source before they are counted per page, so a
+    page with very many links is spread over tasks.
+    """
+    return links.groupBy(urls.page_address("target_url").alias("page")).agg(
+        F.count("*").alias("links"),
+        F.count_distinct("source_url").alias("source_pages"),
+        F.count_distinct("source_domain").alias("source_domains"),
+        F.min("crawl_date").alias("first_crawl_date"),
+        F.max("crawl_date").alias("last_crawl_date"),
+    )
+
+
+def numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """``rows`` with ``number``: their place in ascending order of the unique column ``key``, from 0 without gaps.
+
+    Rows are sorted in ranges and numbered within each; only one row per range is
+    gathered to find where each range starts.
+    """
+    within = (1 << 33) - 1  # monotonically_increasing_id holds the partition above its lower 33 bits
+    ranged = rows.repartitionByRange(key).sortWithinPartitions(key).withColumn("__place", F.monotonically_increasing_id())
+    placed = materialize(ranged).withColumn("__range", F.shiftright("__place", 33))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    return placed.join(starts, "__range").select((F.col("__start") + F.col("__place").bitwiseAND(within)).alias(number), *rows.columns)
+
+
+def host_links(links: DataFrame) -> DataFrame:
+    """``source_host, target_host, links`` for links between absolute http(s) URLs with a host, hosts in reverse order."""
+    absolute = links.where(urls.is_absolute_http("source_url") & urls.is_absolute_http("target_url"))
+    named = absolute.select(urls.reversed_host("source_url").alias("source_host"), urls.reversed_host("target_url").alias("target_host"))
+    return named.where("source_host != '' and target_host != ''").groupBy("source_host", "target_host").agg(F.count("*").alias("links"))
+
+
+def host_nodes(pairs: DataFrame) -> DataFrame:
+    """``host_id, host`` for every host of ``host_links`` rows, numbered in ascending order of names."""
+    return numbered(pairs.select(F.explode(F.array("source_host", "target_host")).alias("host")).distinct(), "host", "host_id")
+
+
+def host_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``host_links`` rows between different hosts, with the numbers of both."""
+    sources = nodes.select(F.col("host_id").alias("source_id"), F.col("host").alias("source_host"))
+    targets = nodes.select(F.col("host_id").alias("target_id"), F.col("host").alias("target_host"))
+    found = pairs.where("source_host != target_host").join(sources, "source_host").join(targets, "target_host")
+    return found.select("source_id", "target_id", "source_host", "target_host", "links")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import urls
 from linkloom.operators import enrich, extract, graph, maintenance, metrics
 from linkloom.plans import jobs
-from linkloom.session import run_folder
+from linkloom.session import materialize, run_folder
 from linkloom.sinks import files as sinks
 from linkloom.sinks import report as reports
 from linkloom.sources import lookups as lookup_files
@@ -333,6 +333,11 @@ def union_segments(spark: SparkSession, root: str) -> DataFrame:
     return extract.union_segments(external_links(spark, root), warc_external_links(spark, root))
 
 
+def page_backlinks(spark: SparkSession, root: str) -> DataFrame:
+    """The links to each single page, to find the most linked pages rather than sites."""
+    return graph.page_backlinks(_links(spark, root))
+
+
 # ---------------------------------------------------------------- sinks
 
 
@@ -384,7 +389,13 @@ def metrics_snapshot(spark: SparkSession, root: str, fmt: str = "parquet") -> Da
 
 
 def metrics_read(spark: SparkSession, root: str) -> DataFrame:
-    return metrics_snapshot(spark, root, "csv")
+    """The metrics document saved as Parquet and as CSV and read back; one row, since both hold the same values."""
+    doc, out = materialize(metrics_summary(spark, root)), run_folder(spark, "metrics_read")
+    saved = []
+    for fmt in ("parquet", "csv"):
+        sinks.save_metrics_snapshot(doc, f"{out}/{fmt}", fmt)
+        saved.append(sinks.read_metrics_snapshot(spark, f"{out}/{fmt}", fmt))
+    return saved[0].union(saved[1]).distinct()
 
 
 def metrics_report(spark: SparkSession, root: str) -> DataFrame:
@@ -489,6 +500,16 @@ def content_category_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.content_category_job(spark, _records(spark, root), Lookups.from_tables(spark, root), run_folder(spark, "content_category"))
 
 
+def host_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    """The edges of the web graph of hosts."""
+    return jobs.host_graph_job(spark, _links(spark, root), run_folder(spark, "host_graph"))
+
+
+def anchor_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The anchor text index of the WAT files."""
+    return jobs.anchor_text_job(spark, read_table(spark, root, "wat_lines"), suffix_from_tables(spark, root), run_folder(spark, "anchor_text"))
+
+
 def recompute_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     links_path = run_folder(spark, "stored_links")
     sinks.append_links_partitioned(_links(spark, root), links_path, ["target_domain"])

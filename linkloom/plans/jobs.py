@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions import urls
-from linkloom.operators import content, enrich, extract, maintenance, metrics
+from linkloom.operators import anchors, content, enrich, extract, graph, maintenance, metrics
 from linkloom.operators.labels import SuffixRules
 from linkloom.session import materialize
 from linkloom.sinks import files as sinks
@@ -319,6 +319,20 @@ def content_category_job(spark: SparkSession, records: DataFrame, lookups: Looku
     return spark.read.parquet(out)
 
 
+def host_graph_job(spark: SparkSession, links: DataFrame, out: str) -> DataFrame:
+    """Publish the links as a web graph of hosts: numbered hosts in ``out``/hosts, links among them in ``out``/edges."""
+    pairs = materialize(graph.host_links(links))
+    graph.host_nodes(pairs).write.parquet(f"{out}/hosts")
+    graph.host_edges(pairs, spark.read.parquet(f"{out}/hosts")).write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/edges")
+
+
+def anchor_text_job(spark: SparkSession, wat_lines: DataFrame, suffix: SuffixRules, out: str) -> DataFrame:
+    """Write the index of the words with which other sites link to each target."""
+    anchors.anchor_index(anchors.link_texts(wat_lines, suffix)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def refresh_site_registry(spark: SparkSession, links: DataFrame, lookups: Lookups, registry_path: str) -> DataFrame:
     """Upsert per-label profiles of the enriched, strictly featured links into the registry at ``registry_path``.
 

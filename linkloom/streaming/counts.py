@@ -26,6 +26,12 @@ COUNT_COLUMNS = ["metric_name", "domain", "crawl_date", "metric_value"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider."""
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def running_counts(links: DataFrame) -> DataFrame:
     """Counts per (metric_name, domain, crawl_date); partial aggregation runs before the state update."""
     return metric_events(links).groupBy("metric_name", "domain", "crawl_date").agg(
@@ -70,8 +76,7 @@ def keep_counts_current(
 
     Uses the RocksDB state store unless the session names another provider.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    use_rocksdb(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 
-from linkloom.operators import content, graph, maintenance
+from linkloom.operators import anchors, content, graph, maintenance
 from linkloom.operators.labels import SuffixRules
+from linkloom.plans import jobs
 from linkloom.sources import warc
 from tests.test_labels import RULE_LINES, rules_frame
 
@@ -79,3 +82,51 @@ def test_sites_by_their_words(spark):
     assert got == {"a": (2, "retail", 4), "b": (1, None, 0), "c": (1, "press", 1), "d": (1, None, 0)}
     none = content.content_category(df, patterns.limit(0), SuffixRules(rules_frame(spark, RULE_LINES))).collect()
     assert {r["category"] for r in none} == {None}
+
+
+def test_spellings_of_a_page_count_together(spark):
+    spellings = {
+        "http://me@Shop.de.:80?a=B#c": "shop.de/?a=B", "https://shop.de:443/?a=B": "shop.de/?a=B", "http://a@b@SHOP.de:/?a=B#": "shop.de/?a=B",
+        "http://shop.de:8080/?a=B": "shop.de:8080/?a=B", "http://shop.de/?a=b": "shop.de/?a=b", "http://ÄB.de#x/y": "Äb.de/", "https://x.de/a//B/": "x.de/a//B/",
+        "HTTP://x.de#a": "HTTP://x.de#a", "ftp://x.de": "ftp://x.de", "": "", "http://": "/", "http://[::1]:80/x": "[::1]/x",
+    }
+    rows = [(f"p{i % 2}", "s", url, f"2026-01-{i + 1:02}") for i, url in enumerate(spellings)] * 2
+    df = spark.createDataFrame(rows, "source_url string, source_domain string, target_url string, day string").selectExpr("*", "to_date(day) as crawl_date")
+    got = {r["page"]: tuple(r)[1:] for r in graph.page_backlinks(df).collect()}
+    assert set(got) == set(spellings.values()) and sum(r[0] for r in got.values()) == len(rows)
+    assert tuple(map(str, got["shop.de/?a=B"])) == ("6", "2", "1", "2026-01-01", "2026-01-03")
+
+
+def test_hosts_are_numbered_in_order(spark, scratch):
+    pairs = [
+        ("http://www.Shop.de/a", "https://1.2.3.4:80/"), ("http://WWW.shop.de", "https://1.2.3.4"), ("http://a.de", "http://a.de/x"),
+        ("http://b.de", "HTTP://c.de"), ("http://b.de", "http://"), ("https://x@é.de.", "http://a.de"),
+    ]
+    df = spark.createDataFrame(pairs, "source_url string, target_url string")
+    edges = jobs.host_graph_job(spark, df, f"{scratch}/graph").collect()
+    assert sorted(map(tuple, edges)) == [(2, 0, "de.shop.www", "1.2.3.4", 2), (3, 1, "de.é", "de.a", 1)]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/graph/hosts").collect())) == [(0, "1.2.3.4"), (1, "de.a"), (2, "de.shop.www"), (3, "de.é")]
+    assert jobs.host_graph_job(spark, df.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_numbers_have_no_gaps(spark):
+    names = spark.range(5000).selectExpr("md5(string(id)) as name").repartition(7)
+    got = sorted(map(tuple, graph.numbered(names, "name", "n").collect()))
+    assert [n for n, _ in got] == list(range(5000)) and [name for _, name in got] == sorted(name for _, name in got)
+
+
+def test_words_that_link_to_a_target(spark):
+    def record(page, *links):  # a WAT record made up for the test
+        html = {"Payload-Metadata": {"HTTP-Response-Metadata": {"HTML-Metadata": {"Links": list(links)}}}}
+        return json.dumps({"Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": page}, **html}})
+
+    to = "https://shop.org/"
+    lines = [
+        record("https://a.com/1", {"href": to, "text": " Best\u00a0\n SHOP "}, {"href": to, "text": "best shop"}, {"href": to}, {"href": "/x", "text": "best shop"}),
+        record("https://a.com/2", {"href": to, "text": 5}, {"href": to, "text": "best shop"}, {"href": "https://a.com/", "text": "home"}),
+        record("https://b.com/", {"href": to, "text": "\t"}, {"url": to, "text": "other"}, "text"),
+        "not a record",
+    ]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    got = anchors.anchor_index(anchors.link_texts(df, SuffixRules(rules_frame(spark, RULE_LINES)))).collect()
+    assert sorted(map(tuple, got)) == [("shop", "", 3, 3, 2), ("shop", "best shop", 3, 2, 1)]

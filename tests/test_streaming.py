@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.labels import SuffixRules
 from linkloom.operators.metrics import daily_domain_metrics
-from linkloom.streaming import counts, ingest
+from linkloom.sinks.files import LINKS_SCHEMA
+from linkloom.streaming import backlinks, counts, ingest
 from tests.test_labels import RULE_LINES, rules_frame
 from tests.test_maintenance_sinks import LINKS
 
@@ -57,3 +58,21 @@ def test_streaming_counts_equal_batch_counts(spark, scratch):
         for r in daily_domain_metrics(spark.createDataFrame(data.collect(), LINKS)).collect()
     )
     assert got == expected
+
+
+def test_new_backlinks_are_reported_once(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    waves = [[(3, "a", "x"), (2, "a", "x"), (4, "A", "x")], [(1, "a", "x"), (6, "a", "y"), (5, "a", "y")], [(7, "a", "y"), (8, "b", "x")]]
+    seen = []
+    assert backlinks.reported_backlinks(spark, out).count() == 0
+    for i, wave in enumerate(waves):
+        rows = spark.createDataFrame(wave, "link_id long, source_domain string, target_domain string").selectExpr(
+            "*", "'p' as source_url", "'q' as target_url", f"date'2026-03-01' - {i} as crawl_date", "timestamp'2026-04-01 00:00:00' as created_at"
+        )
+        rows.select(*LINKS_SCHEMA.names).repartition(2).write.parquet(f"{landing}/{i}")
+        backlinks.report_new_backlinks(spark, landing, out, ckpt)
+        backlinks.report_new_backlinks(spark, landing, out, ckpt)
+        seen.append(sorted(r["link_id"] for r in backlinks.reported_backlinks(spark, out).collect()))
+    assert seen == [[2, 4], [2, 4, 5], [2, 4, 5, 8]]
+    last = backlinks.reported_backlinks(spark, out).where("link_id = 8").first()
+    assert (last["source_domain"], last["target_url"], str(last["crawl_date"])) == ("b", "q", "2026-02-27")
