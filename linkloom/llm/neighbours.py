@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkloom.llm.columns import sorted_groups
 from linkloom.session import materialize
@@ -65,10 +66,10 @@ def _place(tables: int, probes: int, blocks: int):
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)
-                widths = np.array([len(v) for v in rows["vector"].to_pylist()])
+                widths = rows["vector"].value_lengths().to_numpy()
                 for width in np.unique(widths):
                     part = rows.filter(pa.array(widths == width))
-                    vectors = part["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+                    vectors = part["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(float)
                     asks = np.flatnonzero(part["asks"].to_numpy(zero_copy_only=False))
                     block = part["rep"].to_numpy() // 20 % blocks
                     for table in range(tables):
@@ -94,7 +95,7 @@ def _search(k: int):
             if role.min() or not role.max():
                 continue
             width = len(group["vector"][0])
-            vectors = group["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            vectors = group["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(float)
             asks, have, ids = np.flatnonzero(role), np.flatnonzero(role == 0), group["ids"].to_pylist()
             reps, found = group["rep"].to_numpy(), []
             for at in range(0, len(asks), 256):
@@ -122,7 +123,8 @@ def nearest(vectors: DataFrame, queries, k: int = 20, key: str = "vec_id", vecto
     without a key, take no part. Rows that repeat a key and vector count once.
     """
     ok = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks"))
+    kind = "array<float>" if isinstance(vectors.schema[vector].dataType.elementType, T.FloatType) else "array<double>"  # single precision moves half the bytes
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"), queries.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & ok).withColumn("same", F.xxhash64("vector")).dropDuplicates(["id", "same"])
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("n") <= k + 1)
     copies = first.groupBy("vector").agg(F.min("id").alias("rep"), F.sort_array(F.collect_list("id")).alias("ids"))
@@ -132,9 +134,10 @@ def nearest(vectors: DataFrame, queries, k: int = 20, key: str = "vec_id", vecto
     blocks = max(1, round(distinct.count() / (2 * width * BLOCK_ROWS)))
 
     def search(rows: DataFrame, tables: int, probes: int) -> DataFrame:
-        placed = rows.select("rep", "ids", "vector", "asks").mapInArrow(_place(tables, probes, blocks), "place long, role int, rep long, ids array<long>, vector array<double>")
+        placed = rows.select("rep", "ids", "vector", "asks").mapInArrow(_place(tables, probes, blocks), f"place long, role int, rep long, ids array<long>, vector {kind}")
         hits = placed.repartition("place").sortWithinPartitions("place").mapInArrow(_search(k), "rep long, hits array<struct<away: double, id: long>>")
-        return hits.groupBy("rep").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k + 1).alias("hits"))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, tables * (k + 1))  # a vector is met once a table at most
+        return hits.groupBy("rep").agg(F.slice(F.array_distinct(best), 1, k + 1).alias("hits"))
 
     best = materialize(search(distinct, tables, probes))
     # Where the buckets held too few, as in a small table, a query looks into every bucket.

@@ -30,6 +30,9 @@ def test_neighbours(spark):
         hits += len({v for v, _ in found.values()} & set(best))
     assert hits >= 0.9 * 20 * len(got)
     assert [v for _, (v, _) in sorted(got[0].items())] == list(range(300, 320))  # ties go to smaller ids
+    single = neighbours.nearest(df.selectExpr("vec_id", "cast(embedding as array<float>) as embedding"), F.col("vec_id") == 20).collect()
+    near = vectors.astype(np.float32).astype(float)
+    assert all(abs(r.score - near[20] @ near[r.vec_id]) < 1e-14 for r in single) and len(single) == 20  # scores stay in double precision
     few = neighbours.nearest(df.where("vec_id < 5"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2, 3, 4]
     assert neighbours.nearest(df.limit(0), F.col("vec_id") == 0).count() == 0
