@@ -35,6 +35,9 @@ PASSAGE = 16
 #: Training reads at most so many toxic and clean texts, none longer than TRAINING_CHARS.
 TOXIC_TEXTS, CLEAN_TEXTS, TRAINING_CHARS = 1500, 5000, 50_000
 
+#: Different words that training works on at once, which keeps its memory low.
+BLOCK_WORDS = 20_000
+
 #: Words whose score a Python worker keeps; the cache starts anew when full.
 CACHE_WORDS = 400_000
 
@@ -157,22 +160,27 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 80, r
     numbers: dict[str, int] = {}
     found = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], np.int32) for t in texts]
     tokens, sizes = np.concatenate(found), np.array([len(x) for x in found])
-    words, part = list(numbers), 20_000
-    parts = [gram_buckets(words[i : i + part]) for i in range(0, len(words), part)]
-    counts = np.concatenate([np.diff(np.append(first, len(found))) for found, first in parts])
-    buckets = np.concatenate([found.astype(np.int32) for found, _ in parts])
-    del parts, found, words, texts
+    del found
+    words, parts = list(numbers), []
+    n, seen = len(words), np.bincount(tokens, minlength=len(words))
+    del numbers
+    blocks = [(i, min(i + BLOCK_WORDS, n)) for i in range(0, n, BLOCK_WORDS)]
+    often = np.zeros(BUCKETS)
+    for a, b in blocks:
+        grams, first = gram_buckets(words[a:b])
+        sizes_of = np.diff(np.append(first, len(grams)))
+        often += np.bincount(grams, np.repeat(seen[a:b], sizes_of), BUCKETS)
+        parts.append((grams.astype(np.int32), sizes_of))
+    del words
     # N-grams met a few times only would let the model learn single texts by heart.
-    often = np.bincount(buckets, np.repeat(np.bincount(tokens, minlength=len(numbers)).astype(np.float32), counts), BUCKETS) >= least
-    kept = often[buckets]
-    ends = np.concatenate(([0], np.cumsum(np.add.reduceat(kept, np.cumsum(counts) - counts, dtype=np.int64))))
-    first, some_of = ends[:-1], np.diff(ends)
-    buckets = buckets[kept]
-    del kept
-    used = np.flatnonzero(np.bincount(buckets, minlength=BUCKETS))
-    place = np.zeros(BUCKETS, np.int32)
+    used = np.flatnonzero(often >= least)
+    place = np.full(BUCKETS, -1, np.int32)
     place[used] = np.arange(len(used))
-    buckets = place[buckets]
+    counts = np.concatenate([sizes_of for _, sizes_of in parts])
+    some_of = np.concatenate([np.add.reduceat(place[grams] >= 0, np.cumsum(sizes_of) - sizes_of, dtype=np.int64) for grams, sizes_of in parts])
+    buckets = np.concatenate([places[places >= 0] for places in (place[grams] for grams, _ in parts)])
+    del parts
+    ends = np.concatenate(([0], np.cumsum(some_of)))
     rng = np.random.default_rng(seed)
     y = np.asarray(toxic, float)
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
@@ -182,7 +190,10 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 80, r
     for step in range(1, steps + 1):
         vectors, out, bias = values
         direction = out[:, 1] - out[:, 0]
-        word_scores = np.diff(np.concatenate(([0.0], np.cumsum((vectors @ direction)[buckets])))[ends]) / counts
+        gram_scores, word_scores = vectors @ direction, np.zeros(n)
+        for a, b in blocks:
+            total = np.concatenate(([0.0], np.cumsum(gram_scores[buckets[ends[a] : ends[b]]])))
+            word_scores[a:b] = np.diff(total[ends[a : b + 1] - ends[a]]) / counts[a:b]
         scores, start, end = worst(word_scores[tokens], sizes)
         if step <= steps // 6:
             start, end = text_end - sizes, text_end
@@ -191,11 +202,12 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 8, steps: int = 80, r
         error = (1 / (1 + np.exp(-np.clip(scores + bias[1] - bias[0], -40, 40))) - y) * weight
         spans = end - start
         at = np.repeat(start - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-        by_word = np.bincount(tokens[at], np.repeat(error / np.maximum(spans, 1), spans), len(numbers)) / counts
-        touched = np.flatnonzero(by_word)
-        some = some_of[touched]
-        places = np.repeat(first[touched] - (np.cumsum(some) - some), some) + np.arange(some.sum())
-        by_gram = np.bincount(buckets[places], np.repeat(by_word[touched], some), len(used))
+        by_word = np.bincount(tokens[at], np.repeat(error / np.maximum(spans, 1), spans), n) / counts
+        by_gram = np.zeros(len(used))
+        for a, b in blocks:
+            errors = np.repeat(by_word[a:b], some_of[a:b])
+            hit = np.flatnonzero(errors)
+            by_gram += np.bincount(buckets[ends[a] : ends[b]][hit], errors[hit], len(used))
         toward = vectors.T @ by_gram
         slopes = [np.outer(by_gram, direction), np.stack([-toward, toward], 1), np.array([-error.sum(), error.sum()])]
         for value, slope, (mean, size_of) in zip(values, slopes, moments, strict=True):
