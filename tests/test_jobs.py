@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -148,6 +149,13 @@ def test_metrics_recomputed_from_a_stored_dataset(spark, small, scratch):
     assert [d["key"] for d in saved["top_domains"]] == [r["target_domain"] for r in metrics.top_domains(links).orderBy("rank").collect()]
 
 
+def test_metrics_are_recomputed_from_few_folders(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(catalog, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    assert catalog.recompute_metrics_job(spark, small).first()["total_unique_domains"] > 90
+    dates = {str(r[0]) for r in read_table(spark, small, "stored_links").select("crawl_date").distinct().collect()}
+    assert {p.name for p in Path(f"{scratch}/stored_links").glob("*=*")} == {f"crawl_date={d}" for d in dates}
+
+
 def test_refresh_of_late_dates_reads_links_twice(spark, small):
     links, seen = _counted(read_table(spark, small, "stored_links"))
     old, n = read_table(spark, small, "domain_metrics"), links.count()
