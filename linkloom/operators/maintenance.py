@@ -69,10 +69,15 @@ def mark_rerun_copies(links: DataFrame) -> DataFrame:
     """Every link with ``outcome``: 'removed' if an earlier daily run stored the same content, else 'kept'.
 
     A run is the UTC date of ``created_at``. Links stored twice by one run both stay.
-    Only contents that several runs stored are joined back to the links.
+    Only contents that several runs stored are joined back to the links. They are first
+    sought by a short hash, since nearly all contents are stored once and tasks would hold
+    them all; the links found so are then compared by their whole content.
     """
     run = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone()))
-    again = links.groupBy(*DATED_LINK_COLUMNS).agg(F.min(run).alias("_first_run"), F.max(run).alias("_last_run")).where("_first_run < _last_run")
+    runs = F.min(run).alias("_first_run"), F.max(run).alias("_last_run")
+    hashed = links.withColumn("_hash", F.xxhash64(*DATED_LINK_COLUMNS))
+    suspects = materialize(hashed.groupBy("_hash").agg(*runs).where("_first_run < _last_run").select("_hash"))
+    again = hashed.join(broadcast_checked(suspects), "_hash", "left_semi").groupBy(*DATED_LINK_COLUMNS).agg(*runs).where("_first_run < _last_run")
     marked = links.join(broadcast_checked(materialize(again.drop("_last_run"))), DATED_LINK_COLUMNS, "left")
     outcome = F.when(run > F.col("_first_run"), F.lit("removed")).otherwise(F.lit("kept"))
     return marked.select(*links.columns, outcome.alias("outcome"))

@@ -10,6 +10,7 @@ import pytest
 from linkloom.operators import anchors, content, graph, maintenance
 from linkloom.operators.labels import SuffixRules
 from linkloom.plans import jobs
+from linkloom.session import materialize
 from linkloom.sources import warc
 from tests.test_labels import RULE_LINES, rules_frame
 
@@ -62,6 +63,18 @@ def test_cleaning_twice_removes_nothing_more(spark):
     assert again.where("outcome = 'removed'").count() == 0
 
 
+def test_contents_stored_once_are_not_held(spark, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(maintenance, "materialize", lambda df: held.append(materialize(df)) or held[-1])
+    df = spark.range(100).selectExpr(
+        "id as link_id", "'s' as source_domain", "'t' as target_domain", "'p' as source_url", "string(id % 99) as target_url",
+        "date'2026-01-01' as crawl_date", "timestamp'2026-01-01 12:00:00' + make_interval(0, 0, 0, int(id)) as created_at",
+    )
+    back = jobs.rerun_cleanup_job(spark, df, f"{scratch}/links")
+    assert [r["link_id"] for r in back.where("outcome = 'removed'").collect()] == [99] and back.count() == 100
+    assert [(h.columns[0], h.count()) for h in held] == [("_hash", 1), ("source_domain", 1)]
+
+
 # A made-up page: text in scripts, comments, a cut tag, references and a word split by a tag.
 PAGE = """<title>Bookshop</title><script>shop shop</script><style>news</style><!-- news --><p>BOOKSHOPS &amp; n&#101;ws
 sh<b>op</b> aaaa < b</p>A&B news <a title="shop"""
