@@ -93,16 +93,25 @@ def backlink_changes(links: DataFrame) -> DataFrame:
 def page_backlinks(links: DataFrame) -> DataFrame:
     """Links to each page, however its address is written, with their sources and first and last crawl dates.
 
-    Distinct sources are found per page and source before they are counted per page, so a
-    page with very many links is spread over tasks.
+    Links are counted per page and source page, then per page and source label, then per
+    page. So a page with very many links is spread over tasks, and each link is moved
+    about once per step. A source page nearly always has one label; others count once.
     """
-    return links.groupBy(urls.page_address("target_url").alias("page")).agg(
+    dates = F.min("first_crawl_date").alias("first_crawl_date"), F.max("last_crawl_date").alias("last_crawl_date")
+    by_source_page = links.groupBy(urls.page_address("target_url").alias("page"), "source_url").agg(
         F.count("*").alias("links"),
-        F.count_distinct("source_url").alias("source_pages"),
-        F.count_distinct("source_domain").alias("source_domains"),
+        F.collect_set("source_domain").alias("labels"),
         F.min("crawl_date").alias("first_crawl_date"),
         F.max("crawl_date").alias("last_crawl_date"),
     )
+    labelled = by_source_page.select("*", F.posexplode_outer("labels").alias("nth", "source_domain"))
+    first = F.coalesce("nth", F.lit(0)) == 0
+    by_label = labelled.groupBy("page", "source_domain").agg(
+        F.sum(F.when(first, F.col("links")).otherwise(0)).alias("links"), F.count(F.when(first, F.col("source_url"))).alias("source_pages"), *dates
+    )
+    return by_label.groupBy("page").agg(
+        F.sum("links").alias("links"), F.sum("source_pages").alias("source_pages"), F.count("source_domain").alias("source_domains"), *dates
+    )
 
 
 def numbered(rows: DataFrame, key: str, number: str) -> DataFrame:

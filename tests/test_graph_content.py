@@ -110,6 +110,14 @@ def test_spellings_of_a_page_count_together(spark):
     assert tuple(map(str, got["shop.de/?a=B"])) == ("6", "2", "1", "2026-01-01", "2026-01-03")
 
 
+def test_links_to_a_page_are_moved_once_a_step(spark):
+    rows = [("p", "a", "x"), ("p", "b", "x"), ("q", "a", "x"), ("q", "a", "x"), (None, "c", "x"), ("r", None, "x"), ("p", None, "y")]
+    df = spark.createDataFrame(rows, "source_url string, source_domain string, target_url string").selectExpr("*", "date'2026-01-01' as crawl_date")
+    found = graph.page_backlinks(df)
+    assert sorted(tuple(r)[:4] for r in found.collect()) == [("x", 6, 3, 3), ("y", 1, 1, 0)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hosts_are_numbered_in_order(spark, scratch):
     pairs = [
         ("http://www.Shop.de/a", "https://1.2.3.4:80/"), ("http://WWW.shop.de", "https://1.2.3.4"), ("http://a.de", "http://a.de/x"),
