@@ -65,6 +65,10 @@ class Words:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
         (self.mark,) = self._ids("|")
+        # Lower-case letters as the model knows them, to encode plain words without the steps that part texts.
+        letters = [c for c in map(chr, range(256)) if c.isalpha() and c == c.lower()]
+        self.letters = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+        self.packed = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -72,24 +76,32 @@ class Words:
     def encode(self, text: str) -> bytes:
         try:
             text.encode("latin-1")
-            text = text.lower()  # beyond these characters, lower case could change how others compose
+            text, simple = text.lower(), True  # beyond these characters, lower case could change how others compose
         except UnicodeEncodeError:
-            pass
+            simple = False
         words = _SEAM.sub(r" \g<0>", text).split(" ")
         found = list(map(self.known.get, words))
-        if gaps := [i for i, ids in enumerate(found) if ids is None]:
+        if None in found:
             if len(self.known) > WORDS_KEPT:
                 self.known = {}
-            self._learn({words[i] for i in gaps})
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            self._learn({words[i] for i in gaps}, simple)
             for i in gaps:
                 found[i] = self.known[words[i]]
         return b"".join(found)
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode all words at once, with a mark after each; words that hold the mark go one by one."""
+    def _learn(self, words: set[str], simple: bool) -> None:
+        """Encode ``simple`` words of letters by the model alone, and the others at once, with a mark after each; words that hold the mark go one by one."""
+        letters = [w for w in words if w.isalpha()] if simple else []
+        tokenize, packed = self.tokenizer.model.tokenize, self.packed
+        for word, piece in zip(letters, " ".join(letters).translate(self.letters).split(" "), strict=False):
+            self.known[word] = b"".join([packed[token.id] for token in tokenize(piece)])
+        words.difference_update(letters)
         for word in [w for w in words if "|" in w]:
             self.known[word] = np.array(self._ids(word), "<u4").tobytes()
             words.remove(word)
+        if not words:
+            return
         ids = np.array(self._ids(" | ".join([*words, ""])), "<u4")
         data, start = ids.tobytes(), 0
         for word, end in zip(words, (4 * np.flatnonzero(ids == self.mark)).tolist(), strict=True):

@@ -117,6 +117,19 @@ def test_packing_long_texts_leaves_little_padding(spark):
     assert sum(4096 - n for n in totals if n & (n - 1)) < 0.005 * sizes.sum()
 
 
+def test_plain_words_skip_the_steps_that_part_texts(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs a folder of vocabulary files")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, "rb") as f:
+        words = packing.Words(f.read())
+    monkeypatch.setattr(words, "_ids", None)
+    letters = "".join(c for c in map(chr, range(256)) if c.isalpha())
+    text = f"Grüße an alle Élèves ªº µ {letters} " + " ".join(letters)
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizers.Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
 def test_word_ids_equal_the_tokenizer(spark):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
