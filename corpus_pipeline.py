@@ -57,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as token ids, packed as little-endian unsigned 32-bit integers."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks)
+    # The ids take the place of the texts, which need not travel back from Python.
+    ids = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks, ids="text").withColumnRenamed("text", "ids")
     return ids.select("doc_id", "lang", "source", bpe.token_count(F.col("ids")).alias("n_tokens"), "ids")
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.llm.caches import Recent
 from linkloom.llm.columns import add_columns
 
 # Symbols. LONE_SPACE and LONE_WHITE are white space right before other text, WHITE any other.
@@ -38,10 +39,10 @@ LETTER, NUMBER, OTHER, WHITE, LONE_SPACE, LONE_WHITE, SHORT_CONTRACTION, LONG_CO
 # States: what the piece so far can still take in.
 CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_WHITE, AFTER_SPACE, ONE_LEFT, TWO_LEFT = range(8)
 
-#: Pieces kept per Python worker; the cache starts anew when full, so memory stays bounded.
-CACHE_PIECES = 400_000
+#: Pieces kept per Python worker, and as many older ones, so memory stays bounded.
+CACHE_PIECES = 100_000
 
-#: The same for decoding, where a miss costs little.
+#: Pieces kept for decoding, where a miss costs little; this cache starts anew when full.
 DECODED_PIECES = 50_000
 
 #: Characters scanned at once; bounds the numpy arrays of a batch of long texts.
@@ -156,22 +157,26 @@ class Splitter:
         return out
 
 
-class Tokens(dict):
+class Tokens(Recent):
     """Packed ids by piece, merged when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__(CACHE_PIECES)
         self.whole = ranks
         self.single = [ranks[bytes([i])] for i in range(256)]
         # A merged token's id is its rank; pairs of ids are looked up as one integer.
         self.pairs = {ranks[t[:i]] << 32 | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
 
     def __missing__(self, piece: str) -> bytes:
+        if packed := self.older.get(piece):
+            self.make_room()
+            self[piece] = packed
+            return packed
         data = piece.encode("utf-8", "surrogatepass")
         ids = [self.whole[data]] if data in self.whole else self.merge(data) if len(data) < 50 else self.merge_long(data)
         packed = array("I", ids).tobytes()
         if len(data) < 50:
-            if len(self) >= CACHE_PIECES:
-                self.clear()
+            self.make_room()
             self[piece] = packed
         return packed
 
@@ -267,7 +272,7 @@ class Codec:
         return b"".join([self.pieces[packed[a:b]] for a, b in zip([0, *cuts], cuts, strict=False)])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # a worker outlives its task, and so does what it keeps
 def _codec(data: bytes) -> Codec:
     return Codec(data)
 

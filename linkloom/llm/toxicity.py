@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.llm.caches import Recent
 from linkloom.llm.columns import add_columns
 
 WORD = re.compile(r"\w+")
@@ -38,8 +39,8 @@ TOXIC_TEXTS, CLEAN_TEXTS, TRAINING_CHARS = 1500, 5000, 50_000
 #: Different words that training works on at once, which keeps its memory low.
 BLOCK_WORDS = 20_000
 
-#: Words whose score a Python worker keeps; the cache starts anew when full.
-CACHE_WORDS = 400_000
+#: Words whose score a Python worker keeps, and as many older ones.
+CACHE_WORDS = 100_000
 
 #: Characters scored at once.
 BATCH_CHARS = 1 << 21
@@ -120,12 +121,13 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel) -> None:
         self.grams, self.bias = np.frombuffer(model.grams, np.float32), model.bias
-        self.known: dict[str, float] = {}
+        self.known = Recent(CACHE_WORDS)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
+        self.known.make_room()
+        older, absent = self.known.older, set(words).difference(self.known)
+        self.known.update((w, older[w]) for w in absent if w in older)
+        if new := [w for w in absent if w not in older]:
             buckets, first = gram_buckets(new)
             sums = np.add.reduceat(self.grams[buckets], first)
             self.known.update(zip(new, (sums / np.diff(np.append(first, len(buckets)))).tolist(), strict=True))
@@ -146,7 +148,7 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(out), -40, 40)))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # a worker outlives its task, and so does what it keeps
 def _scorer(model: ToxicityModel) -> Scorer:
     return Scorer(model)
 

@@ -42,6 +42,16 @@ def test_long_pieces(codec, library):
     assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_few_kept_pieces_give_the_same_ids(library):
+    with open(RANKS, "rb") as f:
+        own = bpe.Codec(f.read())
+    own.tokens.size = 20
+    for i in range(60):
+        text = " ".join(f"word{chr(97 + n % 26)}{n}" for n in range(i, i + 15))
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+        assert len(own.tokens) <= 20 and len(own.tokens.older) <= 20
+
+
 def test_columns(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, "Hello there", "z")], "doc_id long, text string, ids string")
     rows = {r.doc_id: r for r in bpe.encode_documents(df, RANKS, decoded="back").collect()}

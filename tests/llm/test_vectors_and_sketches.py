@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import weakref
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +108,21 @@ def test_toxicity_on_held_out_and_misspelt_words(spark):
     assert max(r.score for r in empty.score(spark.createDataFrame(tests, "text string, clean int, s string")).collect()) < 0.01
 
 
+def test_a_worker_keeps_the_words_of_one_model():
+    """Workers live on between tasks; the words of every model they ever used would fill an executor's memory."""
+    rng = np.random.default_rng(4)
+    models = [toxicity.ToxicityModel(rng.normal(size=toxicity.BUCKETS).astype(np.float32).tobytes(), 0.0) for _ in range(2)]
+    first = weakref.ref(toxicity._scorer(models[0]))
+    second = toxicity._scorer(models[1])
+    gc.collect()
+    assert first() is None
+    second.known.size = 20
+    for i in range(60):
+        text = " ".join(f"word{n}" for n in range(i, i + 15))
+        assert second.score([text]) == toxicity.Scorer(models[1]).score([text])
+        assert len(second.known) < 20 + 15 and len(second.known.older) < 20 + 15
+
+
 def test_many_tied_neighbours_go_by_id(spark):
     """More different vectors tie for the last place than a search returns."""
     rng = np.random.default_rng(9)
