@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators import maintenance
 from linkloom.plans import jobs
@@ -95,3 +100,59 @@ def test_snapshot_round_trip_both_formats(spark, scratch):
         assert got["top_categories"] is None and got["geographic_distribution"] is None
         assert got["total_unique_domains"] == expected["total_unique_domains"]
         assert got["ad_based_ratio"] is None
+
+
+def label_folders(path):
+    return {str(p.parent.relative_to(path)) for p in Path(path).rglob("*.parquet")}
+
+
+def test_label_folders_are_those_of_spark(spark, scratch):
+    labels = ["007", "A", "a", "", None, "ä.de", "a b", "x=y/z", "50%", "q?*[1]^{2}", "tab\there", 'say "hi"', "back\\slash", "it's:#", "\x7f"]
+    rows = [(i, s, D, f"u{i}") for i, s in enumerate(labels * 3)]
+    df = spark.createDataFrame(rows, "link_id long, target_domain string, crawl_date date, source_url string")
+    for cols in (["target_domain"], ["crawl_date", "target_domain"]):
+        ours, plain = f"{scratch}/ours-{len(cols)}", f"{scratch}/plain-{len(cols)}"
+        sinks.append_links_partitioned(df, ours, cols)
+        df.write.partitionBy(*cols).parquet(plain)
+        assert label_folders(ours) == label_folders(plain)
+        read = [spark.read.schema(df.schema).parquet(p) for p in (ours, plain)]
+        assert sorted(map(repr, read[0].collect())) == sorted(map(repr, read[1].collect()))
+        assert [p.name for p in Path(ours).iterdir() if "=" not in p.name] == ["_SUCCESS"]
+
+
+def many_labels(spark, n):
+    return spark.range(2 * n).selectExpr(
+        "id link_id", "'s' source_domain", f"concat('t', id % {n}) target_domain", "'u' source_url", "'v' target_url",
+        "date'2026-06-01' crawl_date", "timestamp'2026-06-02 03:04:05.678901' created_at",
+    )
+
+
+def test_a_label_takes_one_file(spark, scratch):
+    df = many_labels(spark, 50)
+    sinks.append_links_partitioned(df, f"{scratch}/links")
+    # Hadoop would start processes for each further file, such as one with checksums.
+    assert sum(len(files) for _, _, files in os.walk(f"{scratch}/links")) == 50 + 1
+    assert as_set(sinks.read_links(spark, f"{scratch}/links").select(df.columns)) == as_set(df)
+
+
+def test_failed_append_leaves_the_dataset_as_it_was(spark, scratch):
+    sinks.append_links_partitioned(links(spark), f"{scratch}/links")
+    before = as_set(sinks.read_links(spark, f"{scratch}/links"))
+    failing = links(spark).withColumn("source_url", F.when(F.col("link_id") < 3, "u").otherwise(F.raise_error(F.lit("no link"))))
+    with pytest.raises(Exception, match="no link"):
+        sinks.append_links_partitioned(failing, f"{scratch}/links")
+    assert as_set(sinks.read_links(spark, f"{scratch}/links")) == before
+    assert not list(Path(f"{scratch}/links").glob("_temporary*"))
+
+
+def test_damaged_link_file_is_an_error(spark, scratch):
+    text = "https://a.example/some/page"
+    df = links(spark).limit(1).withColumn("source_url", F.lit(text))
+    sinks.append_links_partitioned(df, f"{scratch}/links")
+    (file,) = Path(f"{scratch}/links").rglob("*.parquet")
+    # Damage made up for the test: one letter of the stored address changes.
+    content = file.read_bytes()
+    assert text.encode() in content
+    file.write_bytes(content.replace(text.encode(), text.replace("page", "pags").encode()))
+    with pytest.raises(Exception, match="(?i)checksum|crc"):
+        sinks.read_links(spark, f"{scratch}/links").collect()
