@@ -135,6 +135,18 @@ def test_a_label_takes_one_file(spark, scratch):
     assert as_set(sinks.read_links(spark, f"{scratch}/links").select(df.columns)) == as_set(df)
 
 
+def test_label_folders_are_listed_in_few_tasks(spark, scratch):
+    n = 40 * spark.sparkContext.defaultParallelism
+    sinks.append_links_partitioned(many_labels(spark, n), f"{scratch}/links")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "list the label folders")
+    back = sinks.read_links(spark, f"{scratch}/links")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) < n / 4
+    assert back.count() == 2 * n
+
+
 def test_failed_append_leaves_the_dataset_as_it_was(spark, scratch):
     sinks.append_links_partitioned(links(spark), f"{scratch}/links")
     before = as_set(sinks.read_links(spark, f"{scratch}/links"))
