@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import enrich, extract, metrics
 from linkloom.sinks import files as sinks
+from linkloom.sources import wat
 from linkloom.tables import Lookups, read_table
 
 
@@ -21,6 +22,14 @@ def test_wat_path_stays_in_the_jvm(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_wat_lines_and_link_addresses_are_parsed_once_and_only_if_needed(spark, sf001):
+    lines = read_table(spark, sf001, "wat_lines")
+    before_parsing = plan_of(wat.wat_scan(lines)).partition("parseJson")[0]
+    assert before_parsing.endswith("THEN static_invoke(VariantExpressionEvalUtils.")
+    entries = plan_of(extract.wat_entries(lines, Lookups.from_tables(spark, sf001).suffix))
+    assert entries.count("variant_get(try_variant_get(entry") - entries.count("try_variant_get(try_variant_get(entry") == 1
+
+
 def test_country_lookup_has_no_pairwise_join(spark, sf001):
     lk = Lookups.from_tables(spark, sf001)
     domains = enrich.registered_domains(read_table(spark, sf001, "stored_links"), lk.suffix)

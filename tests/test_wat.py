@@ -94,6 +94,14 @@ def test_statuses(spark):
     assert got[14] == "not_json" and got[7] == "object"
 
 
+def test_every_kind_of_json_value_is_told_from_other_text(spark):
+    values = ['"text"', "-1.5", "0", "true", "false", "null", " \t[1]", "[]", "{}"]
+    others = ["truth", "nul", "-", "True", "NaN", "+1", ".5", "'text'", "]", ",1", "1,2", "\ufeff{}", "// note"]
+    rows = [("f", i, line) for i, line in enumerate(values + others)]
+    got = wat.wat_scan(spark.createDataFrame(rows, "file string, line_no long, line string")).orderBy("line_no").collect()
+    assert [r["status"] for r in got] == ["not_object"] * 8 + ["object"] + ["not_json"] * len(others)
+
+
 def test_external_links_and_stats(spark):
     suffix = SuffixRules(rules_frame(spark, RULE_LINES))
     columns = ["line_no", "link_pos", "source_url", "target_url", "source_domain", "target_domain"]
